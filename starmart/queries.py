@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import arrivals as ar
 from starmart.plans import warehouse as wh
 from starmart.sources.raw import (
     AIRPORTS,
@@ -74,3 +75,103 @@ def fact_immigration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.dim_time(arrivals_fact(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reports over the arrivals fact
+
+
+def arrivals_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_by_country_month(arrivals_fact(spark, source_dir))
+
+
+def arrivals_by_port_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_by_port_day(arrivals_fact(spark, source_dir))
+
+
+def arrivals_by_state_visa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_by_state_visa(arrivals_fact(spark, source_dir))
+
+
+def top_ports_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.top_ports_by_month(arrivals_fact(spark, source_dir))
+
+
+def top_origin_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.top_origin_countries(arrivals_fact(spark, source_dir))
+
+
+def arrival_mode_share_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrival_mode_share_by_port(arrivals_fact(spark, source_dir))
+
+
+def airline_share_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.airline_share_by_port(arrivals_fact(spark, source_dir))
+
+
+def gender_age_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.gender_age_profile(arrivals_fact(spark, source_dir))
+
+
+def visa_category_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.visa_category_trend(arrivals_fact(spark, source_dir))
+
+
+def origin_destination_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.origin_destination_matrix(arrivals_fact(spark, source_dir))
+
+
+def port_mode_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.port_mode_pivot(arrivals_fact(spark, source_dir))
+
+
+def arrivals_per_capita_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_per_capita_by_state(
+        arrivals_fact(spark, source_dir), city_dimension(spark, source_dir)
+    )
+
+
+def weekday_arrival_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = arrivals_fact(spark, source_dir)
+    return ar.weekday_arrival_pattern(fact, wh.dim_time(fact))
+
+
+def quarterly_arrivals_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    fact = arrivals_fact(spark, source_dir)
+    return ar.quarterly_arrivals_by_state(fact, wh.dim_time(fact))
+
+
+def port_month_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.port_month_yoy_change(arrivals_fact(spark, source_dir))
+
+
+def rolling_7day_arrivals_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.rolling_7day_arrivals_by_port(arrivals_fact(spark, source_dir))
+
+
+def year_to_date_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.year_to_date_by_country(arrivals_fact(spark, source_dir))
+
+
+def seasonal_share_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.seasonal_share_by_country(arrivals_fact(spark, source_dir))
+
+
+def stay_length_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.stay_length_by_visa(arrivals_fact(spark, source_dir))
+
+
+def stay_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.stay_length_histogram(arrivals_fact(spark, source_dir))
+
+
+def departure_match_rate_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.departure_match_rate_by_port(arrivals_fact(spark, source_dir))
+
+
+def approx_age_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.approx_age_quantiles_by_country(arrivals_fact(spark, source_dir))
+
+
+def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.approx_stay_quantiles_by_visa(arrivals_fact(spark, source_dir))
