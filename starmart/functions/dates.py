@@ -34,7 +34,7 @@ def year_prefix(s: Column | str) -> Column:
 def parse_mmddyyyy(s: Column | str) -> Column:
     """Date of exactly eight digits MMDDYYYY; NULL for anything else ('D/S', bad days)."""
     c = F.col(s) if isinstance(s, str) else s
-    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, F.lit("MMddyyyy")))
+    return F.when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "MMddyyyy"))
 
 
 def as_date(value: dt.date | str) -> dt.date:

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import arrivals as ar
+from starmart.plans import places as pl
+from starmart.plans import quality as dq
 from starmart.plans import warehouse as wh
 from starmart.sources.raw import (
     AIRPORTS,
@@ -18,9 +20,11 @@ from starmart.sources.raw import (
     CITY_TEMPERATURES,
     COUNTRY_CODES,
     PORT_CODES,
+    SOURCE_TABLES,
     STATE_CODES,
     read_source,
 )
+from starmart.session import work_path
 
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -175,3 +179,116 @@ def approx_age_quantiles_by_country(spark: SparkSession, source_dir: str) -> Dat
 
 def approx_stay_quantiles_by_visa(spark: SparkSession, source_dir: str) -> DataFrame:
     return ar.approx_stay_quantiles_by_visa(arrivals_fact(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Places: airports, city demographics, temperatures
+
+
+def airport_counts_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.airport_counts_by_state(_read(spark, source_dir, AIRPORTS))
+
+
+def airport_elevation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.airport_elevation_by_state(dim_airport(spark, source_dir))
+
+
+def largest_cities_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.largest_cities_by_state(city_dimension(spark, source_dir))
+
+
+def state_demographic_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.state_demographic_summary(city_dimension(spark, source_dir))
+
+
+def race_totals_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.race_totals_by_state(_read(spark, source_dir, CITY_DEMOGRAPHICS))
+
+
+def city_demo_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.city_demo_conflicts(_read(spark, source_dir, CITY_DEMOGRAPHICS))
+
+
+def city_temperature_annual(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.city_temperature_annual(_read(spark, source_dir, CITY_TEMPERATURES))
+
+
+def city_temperature_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.city_temperature_trend(_read(spark, source_dir, CITY_TEMPERATURES))
+
+
+def weather_monthly_anomaly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.weather_monthly_anomaly(_read(spark, source_dir, CITY_TEMPERATURES))
+
+
+def weather_coverage_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.weather_coverage_by_city(_read(spark, source_dir, CITY_TEMPERATURES))
+
+
+def arrivals_vs_climate_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.arrivals_vs_climate_by_state(
+        arrivals_fact(spark, source_dir),
+        city_dimension(spark, source_dir),
+        _read(spark, source_dir, CITY_TEMPERATURES),
+    )
+
+
+# ---------------------------------------------------------------------------
+# Data quality
+
+
+def unmatched_codes_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.unmatched_codes_report(
+        _read(spark, source_dir, ARRIVAL_RECORDS),
+        _read(spark, source_dir, COUNTRY_CODES),
+        _read(spark, source_dir, PORT_CODES),
+        _read(spark, source_dir, STATE_CODES),
+    )
+
+
+def duplicate_record_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.duplicate_record_report(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def country_code_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.country_code_conflicts(
+        _read(spark, source_dir, COUNTRY_CODES), _read(spark, source_dir, ARRIVAL_RECORDS)
+    )
+
+
+def late_file_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.late_file_records(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def validate_arrival_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split the records into clean and quarantined tables, then count failures per rule."""
+    out = work_path(spark, "validate_arrival_records")
+    clean, quarantine = f"{out}/clean", f"{out}/quarantine"
+    dq.split_records(dq.flag_records(_read(spark, source_dir, ARRIVAL_RECORDS)), clean, quarantine)
+    return dq.rule_failure_counts(spark.read.parquet(quarantine))
+
+
+def port_label_parse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.port_label_parse(
+        _read(spark, source_dir, PORT_CODES), _read(spark, source_dir, STATE_CODES)
+    )
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.column_profile({name: _read(spark, source_dir, name) for name in SOURCE_TABLES})
+
+
+def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.fact_reconciliation(
+        _read(spark, source_dir, ARRIVAL_RECORDS),
+        dim_country(spark, source_dir),
+        arrivals_fact(spark, source_dir),
+    )
+
+
+def admission_number_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.admission_number_reuse(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def overstay_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dq.overstay_candidates(_read(spark, source_dir, ARRIVAL_RECORDS))

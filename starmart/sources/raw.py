@@ -43,3 +43,44 @@ def source_path(root: str, name: str) -> str:
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw table from a source folder."""
     return spark.read.parquet(source_path(root, name))
+
+
+# Column names and types of each raw table, in file order (Spark DDL).  A text
+# source read with these binds types by column name, so a reordered or
+# widened file keeps its values.
+SOURCE_SCHEMAS = {
+    COUNTRY_CODES: "Code INT, I94CTRY STRING",
+    PORT_CODES: "ID STRING, Port STRING",
+    STATE_CODES: "Code STRING, State STRING",
+    AIRPORTS: (
+        "ident STRING, type STRING, name STRING, elevation_ft INT, continent STRING, "
+        "iso_country STRING, iso_region STRING, municipality STRING, gps_code STRING, "
+        "iata_code STRING, local_code STRING, coordinates STRING"
+    ),
+    ARRIVAL_RECORDS: (
+        "cicid DOUBLE, i94yr DOUBLE, i94mon DOUBLE, i94cit DOUBLE, i94res DOUBLE, "
+        "i94port STRING, arrdate DOUBLE, i94mode DOUBLE, i94addr STRING, depdate DOUBLE, "
+        "i94bir DOUBLE, i94visa DOUBLE, count DOUBLE, dtadfile STRING, visapost STRING, "
+        "occup STRING, entdepa STRING, entdepd STRING, entdepu STRING, matflag STRING, "
+        "biryear DOUBLE, dtaddto STRING, gender STRING, insnum STRING, airline STRING, "
+        "admnum DOUBLE, fltno STRING, visatype STRING"
+    ),
+    CITY_TEMPERATURES: (
+        "dt STRING, AverageTemperature DOUBLE, AverageTemperatureUncertainty DOUBLE, "
+        "City STRING, Country STRING, Latitude STRING, Longitude STRING"
+    ),
+    CITY_DEMOGRAPHICS: (
+        "City STRING, State STRING, MedianAge DOUBLE, MalePopulation INT, "
+        "FemalePopulation INT, TotalPopulation INT, NumberOfVeterans INT, ForeignBorn INT, "
+        "AverageHouseholdSize DOUBLE, StateCode STRING, Race STRING, Count INT"
+    ),
+}
+
+
+def schema_columns(name: str) -> list[tuple[str, str]]:
+    """[(column, SQL type), ...] of a raw table, in file order."""
+    out = []
+    for part in SOURCE_SCHEMAS[name].split(","):
+        col, typ = part.strip().split(" ", 1)
+        out.append((col, typ.strip()))
+    return out
