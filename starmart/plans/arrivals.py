@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from starmart.plans.warehouse import with_fact
 
-ARRIVAL_DATE = F.col("ARRIVAL_DATE")
+def _arrival_date() -> Column:
+    return F.col("ARRIVAL_DATE")
 
 
-def _year(c: Column = ARRIVAL_DATE) -> Column:
-    return F.year(c).alias("arrival_year")
+def _year() -> Column:
+    return F.year(_arrival_date()).alias("arrival_year")
 
 
-def _month(c: Column = ARRIVAL_DATE) -> Column:
-    return F.month(c).alias("arrival_month")
+def _month() -> Column:
+    return F.month(_arrival_date()).alias("arrival_month")
 
 
 def _arrivals() -> Column:
@@ -56,7 +57,7 @@ def arrivals_by_state_visa(fact: DataFrame) -> DataFrame:
 def top_ports_by_month(fact: DataFrame, top: int = 10) -> DataFrame:
     """The `top` busiest ports of each arrival month; ties are cut by port name."""
     counts = (
-        fact.where(F.col("PORT_NAME").isNotNull() & ARRIVAL_DATE.isNotNull())
+        fact.where(F.col("PORT_NAME").isNotNull() & _arrival_date().isNotNull())
         .groupBy(_year(), _month(), "PORT_NAME")
         .agg(_arrivals())
     )
@@ -134,7 +135,7 @@ def gender_age_profile(fact: DataFrame) -> DataFrame:
 def visa_category_trend(fact: DataFrame) -> DataFrame:
     """Yearly arrivals per visa category and type, with growth over the year before."""
     counts = (
-        fact.where(ARRIVAL_DATE.isNotNull())
+        fact.where(_arrival_date().isNotNull())
         .groupBy(_year(), "VISA_CATEGORY", "VISA_TYPE")
         .agg(_arrivals())
     )
@@ -198,7 +199,7 @@ def arrivals_per_capita_by_state(fact: DataFrame, cities: DataFrame) -> DataFram
 def weekday_arrival_pattern(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Mean arrivals per weekday and year, over the dates of the calendar dimension."""
     per_day = (
-        fact.where(ARRIVAL_DATE.isNotNull()).groupBy("ARRIVAL_DATE").agg(_arrivals())
+        fact.where(_arrival_date().isNotNull()).groupBy("ARRIVAL_DATE").agg(_arrivals())
     )
     days = calendar.where(F.col("DATE").isNotNull())
     joined = days.join(per_day, days["DATE"] == per_day["ARRIVAL_DATE"], "left")
@@ -215,7 +216,7 @@ def weekday_arrival_pattern(fact: DataFrame, calendar: DataFrame) -> DataFrame:
 def quarterly_arrivals_by_state(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Arrivals per destination state and calendar quarter, ranked within the quarter."""
     per_day = (
-        fact.where(ARRIVAL_DATE.isNotNull())
+        fact.where(_arrival_date().isNotNull())
         .groupBy("ARRIVAL_DATE", "DESTINATION_STATE_ID")
         .agg(_arrivals())
     )
@@ -230,7 +231,7 @@ def quarterly_arrivals_by_state(fact: DataFrame, calendar: DataFrame) -> DataFra
 
 def _monthly_port_counts(fact: DataFrame) -> DataFrame:
     return (
-        fact.where(F.col("PORT_NAME").isNotNull() & ARRIVAL_DATE.isNotNull())
+        fact.where(F.col("PORT_NAME").isNotNull() & _arrival_date().isNotNull())
         .groupBy("PORT_NAME", _year(), _month())
         .agg(_arrivals())
     )
@@ -261,7 +262,7 @@ def port_month_yoy_change(fact: DataFrame) -> DataFrame:
 def rolling_7day_arrivals_by_port(fact: DataFrame, days: int = 7) -> DataFrame:
     """Daily arrivals per port with the total over the trailing `days` calendar days."""
     per_day = (
-        fact.where(F.col("PORT_NAME").isNotNull() & ARRIVAL_DATE.isNotNull())
+        fact.where(F.col("PORT_NAME").isNotNull() & _arrival_date().isNotNull())
         .groupBy("PORT_NAME", "ARRIVAL_DATE")
         .agg(_arrivals())
     )
@@ -273,7 +274,7 @@ def rolling_7day_arrivals_by_port(fact: DataFrame, days: int = 7) -> DataFrame:
 def year_to_date_by_country(fact: DataFrame) -> DataFrame:
     """Monthly arrivals per country with the running total since January of that year."""
     counts = (
-        fact.where(ARRIVAL_DATE.isNotNull())
+        fact.where(_arrival_date().isNotNull())
         .groupBy("COUNTRY_OF_ORIGIN", _year(), _month())
         .agg(_arrivals())
     )
@@ -288,8 +289,8 @@ def year_to_date_by_country(fact: DataFrame) -> DataFrame:
 def seasonal_share_by_country(fact: DataFrame) -> DataFrame:
     """Each calendar month's share of a country's arrivals over all years, peak months flagged."""
     counts = (
-        fact.where(ARRIVAL_DATE.isNotNull() & F.col("COUNTRY_OF_ORIGIN").isNotNull())
-        .groupBy("COUNTRY_OF_ORIGIN", F.month(ARRIVAL_DATE).alias("calendar_month"))
+        fact.where(_arrival_date().isNotNull() & F.col("COUNTRY_OF_ORIGIN").isNotNull())
+        .groupBy("COUNTRY_OF_ORIGIN", F.month(_arrival_date()).alias("calendar_month"))
         .agg(_arrivals())
     )
     w = Window.partitionBy("COUNTRY_OF_ORIGIN")
@@ -304,8 +305,8 @@ def seasonal_share_by_country(fact: DataFrame) -> DataFrame:
 
 def _stays(fact: DataFrame) -> DataFrame:
     dep = F.col("DEPARTURE_DATE")
-    return fact.where(ARRIVAL_DATE.isNotNull() & dep.isNotNull() & (dep >= ARRIVAL_DATE)).withColumn(
-        "stay", F.datediff(dep, ARRIVAL_DATE)
+    return fact.where(_arrival_date().isNotNull() & dep.isNotNull() & (dep >= _arrival_date())).withColumn(
+        "stay", F.datediff(dep, _arrival_date())
     )
 
 
@@ -343,7 +344,7 @@ def stay_bucket(arrival: Column, departure: Column) -> Column:
 def stay_length_histogram(fact: DataFrame) -> DataFrame:
     """Fact rows per arrival mode and stay bucket, missing and negative stays included."""
     return fact.groupBy(
-        "ARRIVAL_MODE", stay_bucket(ARRIVAL_DATE, F.col("DEPARTURE_DATE")).alias("bucket")
+        "ARRIVAL_MODE", stay_bucket(_arrival_date(), F.col("DEPARTURE_DATE")).alias("bucket")
     ).agg(F.count(F.lit(1)).alias("rows"))
 
 

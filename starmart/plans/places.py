@@ -19,7 +19,6 @@ from starmart.plans.warehouse import (
 )
 
 PLACE = ["City", "Country", "Latitude", "Longitude"]
-TEMPERATURE = F.col("AverageTemperature")
 
 # Years whose monthly means form the climate baseline of the anomaly report.
 BASELINE_YEARS = (1951, 1980)
@@ -143,10 +142,10 @@ def city_temperature_annual(temperatures: DataFrame) -> DataFrame:
     """Annual mean, minimum and maximum per place, with the number of months behind them."""
     d = temperatures.distinct()
     return d.groupBy(*PLACE, _year_of(F.col("dt")).alias("year")).agg(
-        F.countDistinct(F.when(TEMPERATURE.isNotNull(), F.col("dt"))).alias("months"),
-        F.avg(TEMPERATURE).alias("mean_temperature"),
-        F.min(TEMPERATURE).alias("min_temperature"),
-        F.max(TEMPERATURE).alias("max_temperature"),
+        F.countDistinct(F.when(F.col("AverageTemperature").isNotNull(), F.col("dt"))).alias("months"),
+        F.avg(F.col("AverageTemperature")).alias("mean_temperature"),
+        F.min(F.col("AverageTemperature")).alias("min_temperature"),
+        F.max(F.col("AverageTemperature")).alias("max_temperature"),
     )
 
 
@@ -174,10 +173,10 @@ def city_temperature_trend(temperatures: DataFrame, min_years: int = MIN_TREND_Y
 def weather_monthly_anomaly(temperatures: DataFrame, baseline_years=BASELINE_YEARS) -> DataFrame:
     """Each reading's departure from its place's baseline mean for that calendar month."""
     first, last = baseline_years
-    d = temperatures.distinct().where(TEMPERATURE.isNotNull())
+    d = temperatures.distinct().where(F.col("AverageTemperature").isNotNull())
     dt = F.col("dt")
     w = Window.partitionBy(*PLACE, _month_of(dt))
-    baseline = F.avg(F.when(_year_of(dt).between(first, last), TEMPERATURE)).over(w)
+    baseline = F.avg(F.when(_year_of(dt).between(first, last), F.col("AverageTemperature"))).over(w)
     return d.select(*PLACE, "dt", "AverageTemperature", baseline.alias("baseline")).withColumn(
         "anomaly", F.col("AverageTemperature") - F.col("baseline")
     )
@@ -190,7 +189,7 @@ def weather_coverage_by_city(temperatures: DataFrame) -> DataFrame:
     per_month = copies.groupBy(*PLACE, "dt").agg(
         F.sum("n").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.max(TEMPERATURE.isNotNull()).alias("has_reading"),
+        F.max(F.col("AverageTemperature").isNotNull()).alias("has_reading"),
     )
     out = per_month.groupBy(*PLACE).agg(
         F.min("dt").alias("first_month"),
