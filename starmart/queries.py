@@ -25,6 +25,9 @@ from starmart.sources.raw import (
     read_source,
 )
 from starmart.session import work_path
+from starmart.streaming import dedup as st_dedup
+from starmart.streaming import fact as st_fact
+from starmart.streaming import port_counts as st_ports
 
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -292,3 +295,35 @@ def admission_number_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overstay_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     return dq.overstay_candidates(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+# ---------------------------------------------------------------------------
+# Streams over the record file (read as a stream, run until caught up)
+
+
+def stream_dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_path(spark, "stream_dedup_records")
+    return st_dedup.stream_dedup_records(
+        spark, source_dir, f"{root}/table", f"{root}/checkpoint", glob=f"{ARRIVAL_RECORDS}.parquet"
+    )
+
+
+def stream_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_path(spark, "stream_fact_incremental")
+    return st_fact.stream_fact_incremental(
+        spark,
+        source_dir,
+        dim_country(spark, source_dir),
+        dim_port(spark, source_dir),
+        dim_state(spark, source_dir),
+        f"{root}/table",
+        f"{root}/checkpoint",
+        glob=f"{ARRIVAL_RECORDS}.parquet",
+    )
+
+
+def stream_port_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_path(spark, "stream_port_daily_counts")
+    return st_ports.stream_port_daily_counts(
+        spark, source_dir, f"{root}/out", f"{root}/checkpoint", glob=f"{ARRIVAL_RECORDS}.parquet"
+    )
