@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import arrivals as ar
 from starmart.plans import places as pl
+from starmart.plans import models
 from starmart.plans import quality as dq
+from starmart.plans import records as rec
 from starmart.plans import warehouse as wh
 from starmart.sources.raw import (
     AIRPORTS,
@@ -25,6 +27,7 @@ from starmart.sources.raw import (
     read_source,
 )
 from starmart.session import work_path
+from starmart.sources.tables import ensure_namespace
 from starmart.streaming import dedup as st_dedup
 from starmart.streaming import fact as st_fact
 from starmart.streaming import port_counts as st_ports
@@ -327,3 +330,35 @@ def stream_port_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return st_ports.stream_port_daily_counts(
         spark, source_dir, f"{root}/out", f"{root}/checkpoint", glob=f"{ARRIVAL_RECORDS}.parquet"
     )
+
+
+# ---------------------------------------------------------------------------
+# Record-level jobs, model and forecast
+
+
+def traveler_record_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rec.traveler_record_links(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def stratified_record_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rec.stratified_record_sample(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def approx_distinct_admissions_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rec.approx_distinct_admissions_by_port(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def monthly_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the record file month by month into a keyed table in a fresh namespace."""
+    root = work_path(spark, "monthly_fact_upsert")
+    namespace = "upsert_" + root.rsplit("-", 1)[-1]
+    ensure_namespace(spark, namespace, f"{root}/tables")
+    return rec.monthly_fact_upsert(spark, _read(spark, source_dir, ARRIVAL_RECORDS), namespace, "arrivals")
+
+
+def departure_match_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.departure_match_model(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def arrival_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.arrival_volume_forecast(arrivals_fact(spark, source_dir))
