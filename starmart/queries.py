@@ -14,6 +14,8 @@ from starmart.plans import places as pl
 from starmart.plans import models
 from starmart.plans import quality as dq
 from starmart.plans import records as rec
+from starmart.plans import steps
+from starmart.jobs.staging import load_table
 from starmart.plans import warehouse as wh
 from starmart.sources.raw import (
     AIRPORTS,
@@ -27,7 +29,8 @@ from starmart.sources.raw import (
     read_source,
 )
 from starmart.session import work_path
-from starmart.sources.tables import ensure_namespace
+from starmart.sources.files import read_parts, write_parquet
+from starmart.sources.tables import ensure_namespace, read_table, replace_table
 from starmart.streaming import dedup as st_dedup
 from starmart.streaming import fact as st_fact
 from starmart.streaming import port_counts as st_ports
@@ -362,3 +365,160 @@ def departure_match_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def arrival_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.arrival_volume_forecast(arrivals_fact(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Single building blocks over whole tables
+
+
+def rename_positional(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.rename_positional(_read(spark, source_dir, CITY_DEMOGRAPHICS))
+
+
+def project_alias(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.project_alias(_read(spark, source_dir, AIRPORTS))
+
+
+def filter_equal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.filter_equal(_read(spark, source_dir, CITY_TEMPERATURES))
+
+
+def filter_and_not_equal(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.filter_and_not_equal(_read(spark, source_dir, AIRPORTS))
+
+
+def lookup_join_string(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.lookup_join_string(_read(spark, source_dir, ARRIVAL_RECORDS), dim_port(spark, source_dir))
+
+
+def lookup_join_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.lookup_join_numeric(_read(spark, source_dir, ARRIVAL_RECORDS), dim_country(spark, source_dir))
+
+
+def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.star_join(
+        _read(spark, source_dir, ARRIVAL_RECORDS),
+        dim_country(spark, source_dir),
+        dim_port(spark, source_dir),
+        dim_state(spark, source_dir),
+    )
+
+
+def distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.distinct_rows(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def group_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.group_average(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def pivot_average(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.pivot_average(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def substr_region_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.substr_region_code(_read(spark, source_dir, AIRPORTS))
+
+
+def substr_year_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.substr_year_prefix(_read(spark, source_dir, CITY_TEMPERATURES))
+
+
+def cast_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.cast_numeric(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def cast_int64(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.cast_int64(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def epoch_days_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.epoch_days_to_date(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def decode_with_default(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.decode_with_default(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def decode_or_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.decode_or_null(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def decode_string(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.decode_string(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def value_if(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.value_if(_read(spark, source_dir, CITY_DEMOGRAPHICS))
+
+
+def date_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.date_parts(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def date_day_of_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.date_day_of_week(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+def date_iso_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return steps.date_iso_week(_read(spark, source_dir, ARRIVAL_RECORDS))
+
+
+# ---------------------------------------------------------------------------
+# Parquet sinks and catalog tables over whole tables
+
+
+def parquet_sink_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the records twice to one Parquet folder (the second replaces the first), read back."""
+    path = f"{work_path(spark, 'parquet_sink_overwrite')}/records.parquet"
+    records = _read(spark, source_dir, ARRIVAL_RECORDS)
+    write_parquet(records.limit(0), path)
+    write_parquet(records, path)
+    return spark.read.parquet(path)
+
+
+def parquet_scan_parts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the records as a Parquet folder and read back only its part-* data files."""
+    path = f"{work_path(spark, 'parquet_scan_parts')}/records.parquet"
+    write_parquet(_read(spark, source_dir, ARRIVAL_RECORDS), path)
+    return read_parts(spark, path)
+
+
+def _scratch_namespace(spark: SparkSession, name: str) -> str:
+    root = work_path(spark, name)
+    namespace = f"{name}_{root.rsplit('-', 1)[-1]}"
+    ensure_namespace(spark, namespace, f"{root}/tables")
+    return namespace
+
+
+def table_load_truncate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the records' part files into a table twice; the second load replaces the first."""
+    path = f"{work_path(spark, 'table_load_truncate')}/records.parquet"
+    write_parquet(_read(spark, source_dir, ARRIVAL_RECORDS), path)
+    namespace = _scratch_namespace(spark, "table_load_truncate")
+    load_table(spark, path, f"{namespace}.immigration_data")
+    load_table(spark, path, f"{namespace}.immigration_data")
+    return read_table(spark, namespace, "immigration_data")
+
+
+def table_scan_qualified(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the temperatures in a namespace chosen at run time and read them by qualified name."""
+    namespace = _scratch_namespace(spark, "table_scan_qualified")
+    replace_table(_read(spark, source_dir, CITY_TEMPERATURES), f"{namespace}.weathers")
+    return read_table(spark, namespace, "weathers")
+
+
+def table_replace_as_select(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the airport dimension as a table, then replace it by a rebuild; read the result."""
+    namespace = _scratch_namespace(spark, "table_replace_as_select")
+    replace_table(dim_country(spark, source_dir), f"{namespace}.D_AIRPORT")
+    replace_table(dim_airport(spark, source_dir), f"{namespace}.D_AIRPORT")
+    return read_table(spark, namespace, "D_AIRPORT")
+
+
+# Reference SQL (DuckDB) of the sink and table steps: each returns its whole input.
+PARQUET_SINK_OVERWRITE_SQL = "SELECT * FROM i94_records"
+PARQUET_SCAN_PARTS_SQL = "SELECT * FROM i94_records"
+TABLE_LOAD_TRUNCATE_SQL = "SELECT * FROM i94_records"
+TABLE_SCAN_QUALIFIED_SQL = "SELECT * FROM city_temperatures"
+TABLE_REPLACE_AS_SELECT_SQL = wh.DIM_AIRPORT_SQL
