@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components, star_edges
 from starmart.operators.sampling import stratified_sample
-from starmart.sources.tables import read_table, replace_table
+from pyspark.sql.utils import AnalysisException
 
 # Columns kept by the stratified record sample.
 SAMPLE_COLUMNS = ("cicid", "i94port", "arrdate", "i94res", "i94addr", "admnum", "visatype")
@@ -61,24 +61,58 @@ def approx_distinct_admissions_by_port(records: DataFrame, lg_k: int = HLL_LG_K)
     )
 
 
-def _file_key() -> "F.Column":
+FILE_MONTH = "file_month"
+
+
+def _file_month() -> Column:
     return F.col("i94yr").cast("int") * 100 + F.col("i94mon").cast("int")
 
 
-def merge_file(target: DataFrame | None, file_rows: DataFrame, key: str = "cicid") -> DataFrame:
-    """The table after merging one file: rows whose key the file holds are replaced by the file's rows."""
-    fresh = file_rows.distinct()
-    if target is None:
-        return fresh
-    kept = target.join(fresh.select(key).distinct(), key, "left_anti")
-    return kept.unionByName(fresh)
+def _read_target(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
-def upsert_file(spark: SparkSession, namespace: str, table: str, file_rows: DataFrame, key: str = "cicid") -> None:
-    """Merge one file into a catalog table; the old table stays readable until the new one is complete."""
-    name = f"{namespace}.{table}"
-    current = read_table(spark, namespace, table) if spark.catalog.tableExists(name) else None
-    replace_table(merge_file(current, file_rows, key), name)
+def merge_file(
+    spark: SparkSession, target_path: str, file_rows: DataFrame, staging_path: str, key: str = "cicid"
+) -> None:
+    """Merge one monthly file into the keyed table at `target_path`, partitioned by filing month.
+
+    Every row of a key the file holds is replaced by the file's distinct rows
+    of that key.  Only the filing months that hold those keys are rewritten:
+    a semi-join over the key and partition columns finds them, their new
+    contents are written completely to `staging_path`, and only then replace
+    the table's partitions (dynamic partition overwrite).  If a merge would
+    empty a month, the whole table is rewritten from a staged copy instead,
+    since a partition that receives no rows is not replaced.  Merging the
+    same file again changes nothing.
+    """
+    fresh = file_rows.distinct().withColumn(FILE_MONTH, _file_month())
+    current = _read_target(spark, target_path)
+    if current is None:
+        fresh.write.mode("overwrite").partitionBy(FILE_MONTH).parquet(target_path)
+        return
+    keys = fresh.select(key).distinct()
+    affected = [
+        r[0] for r in current.join(keys, key, "left_semi").select(FILE_MONTH).distinct().collect()
+    ]
+    kept = current.where(F.col(FILE_MONTH).isin(affected)).join(keys, key, "left_anti")
+    written = {r[0] for r in kept.select(FILE_MONTH).union(fresh.select(FILE_MONTH)).distinct().collect()}
+    if set(affected) - written:
+        whole = current.join(keys, key, "left_anti").unionByName(fresh)
+        whole.write.mode("overwrite").partitionBy(FILE_MONTH).parquet(staging_path)
+        spark.read.parquet(staging_path).write.mode("overwrite").partitionBy(FILE_MONTH).parquet(target_path)
+        return
+    kept.unionByName(fresh).write.mode("overwrite").partitionBy(FILE_MONTH).parquet(staging_path)
+    (
+        spark.read.parquet(staging_path)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(FILE_MONTH)
+        .parquet(target_path)
+    )
 
 
 def file_keys(records: DataFrame) -> list[tuple[float, float]]:
@@ -89,12 +123,19 @@ def file_keys(records: DataFrame) -> list[tuple[float, float]]:
     ]
 
 
-def monthly_fact_upsert(spark: SparkSession, records: DataFrame, namespace: str, table: str) -> DataFrame:
-    """Merge every monthly file of `records` into `namespace.table` in filing order; return the table."""
-    for yr, mon in file_keys(records):
+def merged_table(spark: SparkSession, target_path: str, columns: list[str]) -> DataFrame:
+    """The keyed table without its partition column, columns in record order."""
+    return spark.read.parquet(target_path).select(*columns)
+
+
+def monthly_fact_upsert(
+    spark: SparkSession, records: DataFrame, target_path: str, staging_root: str
+) -> DataFrame:
+    """Merge every monthly file of `records` into the table at `target_path` in filing order."""
+    for i, (yr, mon) in enumerate(file_keys(records)):
         file_rows = records.where((F.col("i94yr") == yr) & (F.col("i94mon") == mon))
-        upsert_file(spark, namespace, table, file_rows)
-    return read_table(spark, namespace, table)
+        merge_file(spark, target_path, file_rows, f"{staging_root.rstrip('/')}/merge-{i:04d}")
+    return merged_table(spark, target_path, records.columns)
 
 
 def latest_filings(records: DataFrame, key: str = "cicid") -> DataFrame:
@@ -103,7 +144,7 @@ def latest_filings(records: DataFrame, key: str = "cicid") -> DataFrame:
     w = Window.partitionBy(key)
     return (
         records.distinct()
-        .withColumn("_file", _file_key())
+        .withColumn("_file", _file_month())
         .withColumn("_latest", F.max("_file").over(w))
         .where(F.col("_file") == F.col("_latest"))
         .drop("_file", "_latest")

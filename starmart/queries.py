@@ -352,11 +352,11 @@ def approx_distinct_admissions_by_port(spark: SparkSession, source_dir: str) ->
 
 
 def monthly_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the record file month by month into a keyed table in a fresh namespace."""
+    """Merge the record file month by month into a keyed table partitioned by filing month."""
     root = work_path(spark, "monthly_fact_upsert")
-    namespace = "upsert_" + root.rsplit("-", 1)[-1]
-    ensure_namespace(spark, namespace, f"{root}/tables")
-    return rec.monthly_fact_upsert(spark, _read(spark, source_dir, ARRIVAL_RECORDS), namespace, "arrivals")
+    return rec.monthly_fact_upsert(
+        spark, _read(spark, source_dir, ARRIVAL_RECORDS), f"{root}/table", f"{root}/staging"
+    )
 
 
 def departure_match_model(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import math
 import os
-import uuid
 from collections import Counter
 
 import pytest
@@ -14,7 +13,6 @@ from starmart.operators.sampling import stratified_sample
 from starmart.plans import models
 from starmart.plans import records as rec
 from starmart.session import work_path
-from starmart.sources.tables import ensure_namespace, read_table
 
 
 def records(spark, folder):
@@ -107,19 +105,40 @@ def test_approx_distinct_admissions_bounds(spark, medium):
 def test_monthly_upsert_equals_latest_filings_and_repeats_are_no_ops(spark, small):
     recs = records(spark, small)
     root = work_path(spark, "upsert_test")
-    ns = f"u_{uuid.uuid4().hex[:8]}"
-    ensure_namespace(spark, ns, root)
-    merged = rec.monthly_fact_upsert(spark, recs, ns, "t")
+    merged = rec.monthly_fact_upsert(spark, recs, f"{root}/t", f"{root}/s")
     expected = rec.latest_filings(recs)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
     yr, mon = rec.file_keys(recs)[-1]
-    before = read_table(spark, ns, "t").collect()
-    rec.upsert_file(spark, ns, "t", recs.where((F.col("i94yr") == yr) & (F.col("i94mon") == mon)))
-    after = read_table(spark, ns, "t")
+    before = merged.collect()
+    rec.merge_file(spark, f"{root}/t", recs.where((F.col("i94yr") == yr) & (F.col("i94mon") == mon)), f"{root}/again")
+    after = rec.merged_table(spark, f"{root}/t", recs.columns)
     assert after.exceptAll(spark.createDataFrame(before, after.schema)).count() == 0
     assert after.count() == len(before)
 
 
+def test_merge_that_empties_a_month_removes_its_rows(spark):
+    schema = "cicid double, i94yr double, i94mon double, v string"
+    root = work_path(spark, "upsert_empty")
+    jan = spark.createDataFrame([(1.0, 2016.0, 1.0, "a"), (2.0, 2016.0, 1.0, "b")], schema)
+    feb = spark.createDataFrame([(1.0, 2016.0, 2.0, "a2"), (2.0, 2016.0, 2.0, "b2"), (2.0, 2016.0, 2.0, "b2")], schema)
+    rec.merge_file(spark, f"{root}/t", jan, f"{root}/s1")
+    rec.merge_file(spark, f"{root}/t", feb, f"{root}/s2")
+    got = sorted(tuple(r) for r in rec.merged_table(spark, f"{root}/t", jan.columns).collect())
+    assert got == [(1.0, 2016.0, 2.0, "a2"), (2.0, 2016.0, 2.0, "b2")]
+
+
+def test_merge_rewrites_only_months_holding_the_keys(spark):
+    schema = "cicid double, i94yr double, i94mon double, v string"
+    root = work_path(spark, "upsert_partial")
+    jan = spark.createDataFrame([(1.0, 2016.0, 1.0, "a"), (2.0, 2016.0, 1.0, "b")], schema)
+    mar = spark.createDataFrame([(3.0, 2016.0, 3.0, "c")], schema)
+    apr = spark.createDataFrame([(2.0, 2016.0, 4.0, "b4"), (4.0, 2016.0, 4.0, "d")], schema)
+    for i, f in enumerate((jan, mar, apr)):
+        rec.merge_file(spark, f"{root}/t", f, f"{root}/s{i}")
+    got = sorted(tuple(r) for r in rec.merged_table(spark, f"{root}/t", jan.columns).collect())
+    assert got == [(1.0, 2016.0, 1.0, "a"), (2.0, 2016.0, 4.0, "b4"), (3.0, 2016.0, 3.0, "c"), (4.0, 2016.0, 4.0, "d")]
+
+
 def test_forecast_matches_hand_computation(spark):
     rows = [("P", m, 10 + m) for m in range(24000, 24030)] + [("Q", m, 5) for m in range(24025, 24030)]
     series = spark.createDataFrame(rows, "PORT_NAME string, month_idx int, arrivals long")
