@@ -37,6 +37,18 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> boo
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_broadcast_all(dfs: Sequence[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
+    """`fits_broadcast` of several tables, checked together in one job."""
+    if not dfs:
+        return []
+    capped = [d.limit(max_rows + 1).select(F.lit(i).alias("_table")) for i, d in enumerate(dfs)]
+    union = capped[0]
+    for more in capped[1:]:
+        union = union.unionByName(more)
+    counts = {r["_table"]: r["count"] for r in union.groupBy("_table").count().collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """`df` marked for broadcast when its size is proven small, else `df` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
@@ -67,9 +79,12 @@ def enrich(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Chain several lookups from one fact: [(dimension, fact key, dimension key), ...]."""
+    small = fits_broadcast_all([dim for dim, _, _ in lookups], max_broadcast_rows)
     out = fact
-    for dim, fact_key, dim_key in lookups:
-        out = lookup(out, dim, fact_key, dim_key, max_broadcast_rows)
+    for (dim, fact_key, dim_key), fits in zip(lookups, small):
+        d = F.broadcast(dim) if fits else dim
+        fk = F.col(fact_key) if isinstance(fact_key, str) else fact_key
+        out = out.join(d, fk == d[dim_key], "left")
     return out
 
 
