@@ -49,13 +49,15 @@ HLL_LG_K = 14
 
 def approx_distinct_admissions_by_port(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct admission numbers per port code from a mergeable HLL sketch, and exact rows."""
+    admnum = F.col("admnum")
     return (
         records.where(F.col("i94port").isNotNull())
         .groupBy("i94port")
         .agg(
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.col("admnum").cast("long"), lg_k)).alias(
-                "distinct_admissions"
-            ),
+            # The sketch takes whole numbers; a 64-bit hash of the double keeps every distinct value.
+            F.hll_sketch_estimate(
+                F.hll_sketch_agg(F.when(admnum.isNotNull(), F.xxhash64(admnum)), lg_k)
+            ).alias("distinct_admissions"),
             F.count(F.lit(1)).alias("rows"),
         )
     )
