@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from starmart.jobs.staging import extract_sources, load_staging
-from starmart.jobs.warehouse import refresh_warehouse
+from starmart.jobs.warehouse import WAREHOUSE_TABLES, refresh_warehouse
+from starmart.sources.tables import row_count_table
 
 
 class StageFailed(RuntimeError):
@@ -74,15 +75,8 @@ def daily_star_refresh(
         spark, run_dir, "load",
         lambda: load_staging(spark, staged_dir, staging_ns, f"{root}/staging"), retries,
     )
-    result: dict[str, DataFrame] = {}
-
-    def build() -> None:
-        result["counts"] = refresh_warehouse(spark, staging_ns, warehouse_ns, f"{root}/warehouse")
-
-    run_stage(spark, run_dir, "build", build, retries)
-    if "counts" not in result:
-        from starmart.jobs.warehouse import WAREHOUSE_TABLES
-        from starmart.sources.tables import row_count_table
-
-        return row_count_table(spark, warehouse_ns, WAREHOUSE_TABLES)
-    return result["counts"]
+    run_stage(
+        spark, run_dir, "build",
+        lambda: refresh_warehouse(spark, staging_ns, warehouse_ns, f"{root}/warehouse"), retries,
+    )
+    return row_count_table(spark, warehouse_ns, WAREHOUSE_TABLES)
