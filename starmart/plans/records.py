@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components, star_edges
@@ -141,16 +141,15 @@ def monthly_fact_upsert(
 
 
 def latest_filings(records: DataFrame, key: str = "cicid") -> DataFrame:
-    """The table that merging all files in order produces, in one pass: each key's latest file."""
-    # Copies collapse first (partial aggregation), so a hot record id never fills one window task.
-    w = Window.partitionBy(key)
-    return (
-        records.distinct()
-        .withColumn("_file", _file_month())
-        .withColumn("_latest", F.max("_file").over(w))
-        .where(F.col("_file") == F.col("_latest"))
-        .drop("_file", "_latest")
-    )
+    """The table that merging all files in order produces, in one pass: each key's latest file.
+
+    The latest file per key is a partially aggregated max, joined back on
+    (key, file); copies collapse in the distinct first, and a hot key is split
+    by adaptive skew handling rather than sorted in one window task.
+    """
+    rows = records.distinct().withColumn("_file", _file_month())
+    latest = rows.groupBy(key).agg(F.max("_file").alias("_file"))
+    return rows.join(latest, [key, "_file"], "left_semi").drop("_file")
 
 
 # ---------------------------------------------------------------------------
