@@ -96,13 +96,24 @@ def merge_file(
     if current is None:
         fresh.write.mode("overwrite").partitionBy(FILE_MONTH).parquet(target_path)
         return
-    keys = fresh.select(key).distinct()
-    affected = [
-        r[0] for r in current.join(keys, key, "left_semi").select(FILE_MONTH).distinct().collect()
-    ]
-    kept = current.where(F.col(FILE_MONTH).isin(affected)).join(keys, key, "left_anti")
-    written = {r[0] for r in kept.select(FILE_MONTH).union(fresh.select(FILE_MONTH)).distinct().collect()}
-    if set(affected) - written:
+    keys = fresh.select(key).distinct().withColumn("_in_file", F.lit(True))
+    fresh_months = {r[0] for r in fresh.select(FILE_MONTH).distinct().collect()}
+    # One pass over the target's key and month columns: which months hold the file's keys,
+    # and whether each of them keeps any other row.
+    months = (
+        current.select(key, FILE_MONTH)
+        .join(keys, key, "left")
+        .groupBy(FILE_MONTH)
+        .agg(
+            F.max(F.col("_in_file").isNotNull()).alias("touched"),
+            F.max(F.col("_in_file").isNull()).alias("keeps_rows"),
+        )
+        .where("touched")
+        .collect()
+    )
+    affected = [r[FILE_MONTH] for r in months]
+    kept = current.where(F.col(FILE_MONTH).isin(affected)).join(keys.drop("_in_file"), key, "left_anti")
+    if any(not r["keeps_rows"] and r[FILE_MONTH] not in fresh_months for r in months):
         whole = current.join(keys, key, "left_anti").unionByName(fresh)
         whole.write.mode("overwrite").partitionBy(FILE_MONTH).parquet(staging_path)
         spark.read.parquet(staging_path).write.mode("overwrite").partitionBy(FILE_MONTH).parquet(target_path)
