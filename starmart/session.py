@@ -17,7 +17,14 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set to a new temporary folder only in local mode."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A Spark Connect session has no local context; the server's setting is the only source.
+        configured = spark.conf.get(_CONF_KEY, None)
+        if not configured:
+            raise RuntimeError(f"set {_CONF_KEY} to a folder that every executor shares")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
