@@ -88,3 +88,25 @@ def test_load_table_twice_gives_the_same_table(spark):
     load_table(spark, path, f"{ns}.s")
     load_table(spark, path, f"{ns}.s")
     assert sorted(read_table(spark, ns, "s").collect()) == sorted(spark.read.parquet(path).collect())
+
+
+def test_demographics_with_eleven_columns_fails_extract(spark):
+    from starmart.jobs.staging import SOURCES, read_delivered
+
+    demo = [s for s in SOURCES if s.dataset == "demographic"][0]
+    folder = scratch()
+    header = "City;State;Median Age;Male Population;Female Population;Total Population;Number of Veterans;Foreign-born;Average Household Size;State Code;Race"
+    write_text(os.path.join(folder, demo.file_name), header + "\nA;B;30.5;1;2;3;4;5;2.5;SS;Asian\n")
+    with pytest.raises(ValueError):
+        read_delivered(spark, demo, folder)
+
+
+def test_delivered_file_with_reordered_columns_keeps_types_by_name(spark):
+    from starmart.jobs.staging import SOURCES, read_delivered
+
+    countries = [s for s in SOURCES if s.dataset == "uscountry"][0]
+    folder = scratch()
+    write_text(os.path.join(folder, countries.file_name), 'I94CTRY,Code\n"NAME, WITH COMMA",582\n')
+    row = read_delivered(spark, countries, folder)
+    assert dict(row.dtypes) == {"I94CTRY": "string", "Code": "int"}
+    assert row.collect()[0].asDict() == {"I94CTRY": "NAME, WITH COMMA", "Code": 582}
