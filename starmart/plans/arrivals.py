@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.plans.warehouse import with_fact
+from starmart.plans.warehouse import DIM_AIRPORT_SQL, with_fact
 
 def _arrival_date() -> Column:
     return F.col("ARRIVAL_DATE")
@@ -357,6 +357,54 @@ def departure_match_rate_by_port(fact: DataFrame) -> DataFrame:
     )
 
 
+def arrivals_vs_airports_by_state(fact: DataFrame, airport_dim: DataFrame) -> DataFrame:
+    """Arrivals per destination state beside the state's open airports from the airport dimension."""
+    arrivals = (
+        fact.where(F.col("DESTINATION_STATE_ID").isNotNull())
+        .groupBy("DESTINATION_STATE_ID")
+        .agg(_arrivals())
+    )
+    airports = airport_dim.groupBy(F.col("STATE_ID").alias("DESTINATION_STATE_ID")).agg(
+        F.count(F.lit(1)).alias("open_airports"),
+        F.count("IATA_CODE").alias("iata_airports"),
+    )
+    out = arrivals.join(airports, "DESTINATION_STATE_ID", "left")
+    n = F.coalesce(F.col("open_airports"), F.lit(0))
+    return out.select(
+        "DESTINATION_STATE_ID",
+        "arrivals",
+        n.alias("open_airports"),
+        F.coalesce(F.col("iata_airports"), F.lit(0)).alias("iata_airports"),
+        F.when(n > 0, F.col("arrivals") / n).alias("arrivals_per_airport"),
+    )
+
+
+# Trailing calendar days that form a port's baseline, and the ratio that marks a spike.
+SPIKE_BASELINE_DAYS = 28
+SPIKE_RATIO = 3.0
+
+
+def port_daily_spikes(fact: DataFrame, days: int = SPIKE_BASELINE_DAYS, ratio: float = SPIKE_RATIO) -> DataFrame:
+    """Each port-day against the mean of the port's previous `days` calendar days (empty days count 0).
+
+    `spike` marks days with at least `ratio` times the baseline; the window
+    runs over daily aggregates, so a hot port costs one row per day.
+    """
+    per_day = (
+        fact.where(F.col("PORT_NAME").isNotNull() & _arrival_date().isNotNull())
+        .groupBy("PORT_NAME", "ARRIVAL_DATE")
+        .agg(_arrivals())
+    )
+    day_number = F.datediff(F.col("ARRIVAL_DATE"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("PORT_NAME").orderBy(day_number).rangeBetween(-days, -1)
+    baseline = F.coalesce(F.sum("arrivals").over(w), F.lit(0)) / F.lit(float(days))
+    out = per_day.withColumn("baseline_mean", baseline)
+    rate = F.when(F.col("baseline_mean") > 0, F.col("arrivals") / F.col("baseline_mean"))
+    return out.withColumn("ratio", rate).withColumn(
+        "spike", F.coalesce(F.col("ratio") >= ratio, F.lit(False))
+    )
+
+
 # Accuracy of the quantile sketches: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
@@ -589,3 +637,26 @@ FROM fact LEFT JOIN pop ON pop.s = fact.DESTINATION_STATE_ID
 WHERE DESTINATION_STATE_ID IS NOT NULL
 GROUP BY 1
 """)
+
+ARRIVALS_VS_AIRPORTS_BY_STATE_SQL = with_fact(f"""
+, a AS (SELECT STATE_ID AS s, count(*) AS n, count(IATA_CODE) AS iata
+        FROM ({DIM_AIRPORT_SQL}) d GROUP BY 1)
+SELECT DESTINATION_STATE_ID, count(*) AS arrivals, coalesce(max(a.n), 0) AS open_airports,
+       coalesce(max(a.iata), 0) AS iata_airports,
+       CASE WHEN coalesce(max(a.n), 0) > 0 THEN count(*) / max(a.n) END AS arrivals_per_airport
+FROM fact LEFT JOIN a ON a.s = fact.DESTINATION_STATE_ID
+WHERE DESTINATION_STATE_ID IS NOT NULL
+GROUP BY 1
+""")
+
+PORT_DAILY_SPIKES_SQL = with_fact("""
+, d AS (SELECT PORT_NAME, ARRIVAL_DATE, count(*) AS arrivals FROM fact
+        WHERE PORT_NAME IS NOT NULL AND ARRIVAL_DATE IS NOT NULL GROUP BY 1, 2)
+, b AS (SELECT *, coalesce(sum(arrivals) OVER (PARTITION BY PORT_NAME ORDER BY ARRIVAL_DATE
+                  RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING), 0) / 28.0 AS baseline_mean
+        FROM d)
+SELECT PORT_NAME, ARRIVAL_DATE, arrivals, baseline_mean,
+       CASE WHEN baseline_mean > 0 THEN arrivals / baseline_mean END AS ratio,
+       coalesce(CASE WHEN baseline_mean > 0 THEN arrivals / baseline_mean END >= 3.0, false) AS spike
+FROM b
+""")

@@ -182,6 +182,14 @@ def departure_match_rate_by_port(spark: SparkSession, source_dir: str) -> DataFr
     return ar.departure_match_rate_by_port(arrivals_fact(spark, source_dir))
 
 
+def arrivals_vs_airports_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.arrivals_vs_airports_by_state(arrivals_fact(spark, source_dir), dim_airport(spark, source_dir))
+
+
+def port_daily_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ar.port_daily_spikes(arrivals_fact(spark, source_dir))
+
+
 def approx_age_quantiles_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     return ar.approx_age_quantiles_by_country(arrivals_fact(spark, source_dir))
 
