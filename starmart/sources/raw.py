@@ -41,8 +41,8 @@ def source_path(root: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table from a source folder."""
-    return spark.read.parquet(source_path(root, name))
+    """One raw table from a source folder, read with its declared schema (no footer inference)."""
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(root, name))
 
 
 # Column names and types of each raw table, in file order (Spark DDL).  A text
