@@ -165,7 +165,11 @@ def rule_failure_counts(quarantined: DataFrame) -> DataFrame:
 
 
 def port_label_parse(ports: DataFrame, states: DataFrame) -> DataFrame:
-    """Split each port label into place, state code and middle text; flag placeholders."""
+    """Split each port label into place, state code and middle text; flag placeholders.
+
+    Placeholders get no place and no state code; the middle text (between the
+    first and last of two or more commas) is kept for every label.
+    """
 
     def strip(c: Column) -> Column:
         return F.regexp_replace(c, r"^\s+|\s+$", "")
@@ -187,7 +191,7 @@ def port_label_parse(ports: DataFrame, states: DataFrame) -> DataFrame:
         "PORT_ID",
         F.when(regular, F.col("_place")).alias("place"),
         F.when(regular, F.col("_code")).alias("state_code"),
-        F.when(regular, F.col("_extra")).alias("extra"),
+        F.col("_extra").alias("extra"),
         "placeholder",
     )
 
@@ -384,7 +388,7 @@ WITH p AS (SELECT ID, regexp_replace(Port, '^\s+|\s+$', '', 'g') AS label FROM p
 SELECT ID AS PORT_ID,
        CASE WHEN NOT placeholder THEN place0 END AS place,
        CASE WHEN NOT placeholder AND last0 IN (SELECT Code FROM state_codes) THEN last0 END AS state_code,
-       CASE WHEN NOT placeholder THEN extra0 END AS extra,
+       extra0 AS extra,
        placeholder
 FROM r
 """
