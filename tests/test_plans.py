@@ -44,3 +44,15 @@ def test_calendar_from_a_stored_fact_reads_one_column(spark, small, tmp_path):
     q.fact_immigration(spark, small).write.parquet(path)
     p = plan(wh.dim_time(spark.read.parquet(path)))
     assert "ReadSchema: struct<ARRIVAL_DATE:date>" in p
+
+
+def test_spread_small_only_spreads_under_split_inputs(spark):
+    from starmart.operators.relational import spread_small
+
+    slots = spark.sparkContext.defaultParallelism
+    few = spark.range(1000).coalesce(1)
+    spread = spread_small(few, "id")
+    assert spread.rdd.getNumPartitions() == slots
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    many = spark.range(0, 1000, 1, slots * 2)
+    assert spread_small(many, "id").rdd.getNumPartitions() == slots * 2
