@@ -1,8 +1,8 @@
 """Table-level building blocks: renames, projections, lookups and the conditional pivot.
 
 Lookups broadcast the dimension only after proving it small (a bounded
-`limit(...).count()`); a dimension above the bound joins by shuffle, where
-adaptive execution splits hot fact keys.
+`limit(...)` count of rows and bytes); a dimension above the bound joins by
+shuffle, where adaptive execution splits hot fact keys.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a lookup ships whole to every task.
+# Largest dimension, in rows and in bytes, that a lookup ships whole to every task.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def rename_all(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -32,21 +33,54 @@ def project(df: DataFrame, columns: Mapping[str, str | Column]) -> DataFrame:
     )
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes a row takes at most in a broadcast table: text by its length, other values 8 bytes."""
+    total = F.lit(16)
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if f.dataType.typeName() in ("string", "binary"):
+            total = total + F.coalesce(F.octet_length(c), F.lit(0)) + F.lit(8)
+        else:
+            total = total + F.lit(16)
+    return total
 
 
-def fits_broadcast_all(dfs: Sequence[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
-    """`fits_broadcast` of several tables, checked together in one job."""
+def fits_broadcast_all(
+    dfs: Sequence[DataFrame],
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> list[bool]:
+    """For each table, whether it has at most `max_rows` rows and about `max_bytes` bytes.
+
+    One job checks all tables; each reads at most max_rows + 1 rows.
+    """
     if not dfs:
         return []
-    capped = [d.limit(max_rows + 1).select(F.lit(i).alias("_table")) for i, d in enumerate(dfs)]
+    capped = [
+        d.limit(max_rows + 1).select(F.lit(i).alias("_table"), _row_bytes(d).alias("_bytes"))
+        for i, d in enumerate(dfs)
+    ]
     union = capped[0]
     for more in capped[1:]:
         union = union.unionByName(more)
-    counts = {r["_table"]: r["count"] for r in union.groupBy("_table").count().collect()}
-    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+    sizes = {
+        r["_table"]: (r["_rows"], r["_size"])
+        for r in union.groupBy("_table")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("_bytes").alias("_size"))
+        .collect()
+    }
+    out = []
+    for i in range(len(dfs)):
+        rows, size = sizes.get(i, (0, 0))
+        out.append(rows <= max_rows and (size or 0) <= max_bytes)
+    return out
+
+
+def fits_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> bool:
+    """True when `df` has at most `max_rows` rows and about `max_bytes` bytes."""
+    return fits_broadcast_all([df], max_rows, max_bytes)[0]
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -56,3 +56,15 @@ def test_spread_small_only_spreads_under_split_inputs(spark):
     assert sorted(r.id for r in spread.collect()) == list(range(1000))
     many = spark.range(0, 1000, 1, slots * 2)
     assert spread_small(many, "id").rdd.getNumPartitions() == slots * 2
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from pyspark.sql import functions as F
+
+    from starmart.operators.relational import fits_broadcast, fits_broadcast_all
+
+    small = spark.range(100).select(F.col("id"), F.lit("x").alias("s"))
+    wide = spark.range(100).select(F.col("id"), F.repeat(F.lit("y"), 10_000).alias("s"))
+    assert fits_broadcast_all([small, wide], max_rows=1000, max_bytes=100_000) == [True, False]
+    assert not fits_broadcast(small, max_rows=99)
+    assert fits_broadcast(spark.range(0), max_rows=10)
