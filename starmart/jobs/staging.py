@@ -2,7 +2,8 @@
 
 `extract_sources` converts the seven delivered text files into one Parquet
 dataset each; `load_staging` loads those datasets into staging tables.  Both
-replace their outputs whole, so a rerun gives the same result.
+replace their outputs whole, so a rerun gives the same result, and both run
+their seven independent jobs concurrently.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.jobs.concurrent import run_wave
 from starmart.operators.relational import rename_all
 from starmart.sources.files import cast_by_name, read_csv_text, read_parts, write_parquet
 from starmart.sources.raw import (
@@ -85,8 +87,12 @@ def extract_sources(
     spark: SparkSession, input_dir: str, staged_dir: str, sources=SOURCES
 ) -> DataFrame:
     """Convert each delivered file to a staged Parquet dataset; one row per dataset with its rows."""
-    for source in sources:
-        write_parquet(read_delivered(spark, source, input_dir), staged_path(staged_dir, source))
+    run_wave(
+        [
+            lambda s=source: write_parquet(read_delivered(spark, s, input_dir), staged_path(staged_dir, s))
+            for source in sources
+        ]
+    )
     parts = [
         read_parts(spark, staged_path(staged_dir, s)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(s.dataset).alias("dataset"), "row_count"
@@ -110,6 +116,10 @@ def load_staging(
 ) -> DataFrame:
     """Load every staged dataset into its staging table; one row per table with its rows."""
     ensure_namespace(spark, staging_ns, location)
-    for source in sources:
-        load_table(spark, staged_path(staged_dir, source), qualified(staging_ns, source.table))
+    run_wave(
+        [
+            lambda s=source: load_table(spark, staged_path(staged_dir, s), qualified(staging_ns, s.table))
+            for source in sources
+        ]
+    )
     return row_count_table(spark, staging_ns, [s.table for s in sources])

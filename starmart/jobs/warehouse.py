@@ -3,13 +3,16 @@
 The country, port and state dimensions are stored first and the fact is built
 from the stored dimensions; the calendar is built from the stored fact, so the
 fact's joins and deduplication run once.  Each table is replaced whole and a
-failure stops the refresh with earlier tables intact.
+failure stops the refresh with earlier tables intact.  Tables that do not
+depend on each other are built concurrently: the three code-list dimensions
+first, then the fact, then the other four.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.jobs.concurrent import run_wave
 from starmart.plans import warehouse as wh
 from starmart.sources.tables import (
     ensure_namespace,
@@ -40,17 +43,25 @@ def refresh_warehouse(
     def store(df: DataFrame, name: str) -> None:
         replace_table(df, qualified(warehouse_ns, name))
 
-    store(wh.dim_country(staged("countries")), "D_COUNTRY")
-    store(wh.dim_port(staged("ports")), "D_PORT")
-    store(wh.dim_state(staged("states")), "D_STATE")
+    run_wave(
+        [
+            lambda: store(wh.dim_country(staged("countries")), "D_COUNTRY"),
+            lambda: store(wh.dim_port(staged("ports")), "D_PORT"),
+            lambda: store(wh.dim_state(staged("states")), "D_STATE"),
+        ]
+    )
     store(
         wh.fact_immigration(
             staged("immigration_data"), stored("D_COUNTRY"), stored("D_PORT"), stored("D_STATE")
         ),
         "F_IMMIGRATION_DATA",
     )
-    store(wh.dim_weather(staged("weathers")), "D_WEATHER")
-    store(wh.dim_airport(staged("airport_codes")), "D_AIRPORT")
-    store(wh.dim_city_demo(staged("demographic")), "D_CITY_DEMO")
-    store(wh.dim_time(stored("F_IMMIGRATION_DATA")), "D_TIME")
+    run_wave(
+        [
+            lambda: store(wh.dim_weather(staged("weathers")), "D_WEATHER"),
+            lambda: store(wh.dim_airport(staged("airport_codes")), "D_AIRPORT"),
+            lambda: store(wh.dim_city_demo(staged("demographic")), "D_CITY_DEMO"),
+            lambda: store(wh.dim_time(stored("F_IMMIGRATION_DATA")), "D_TIME"),
+        ]
+    )
     return row_count_table(spark, warehouse_ns, WAREHOUSE_TABLES)
