@@ -1,9 +1,9 @@
 """Connected components of a large graph as repeated joins and aggregations.
 
-Every node starts labelled with itself.  Each round a node takes the smallest
-label among itself and its neighbours (one join and one min-aggregation), then
-jumps to its label's label (a second join), which roughly halves the distance
-to the component's smallest node.  Labels only decrease and always name a
+Every node starts labelled with the smallest of itself and its neighbours.
+Each round a node takes the smallest label among itself and its neighbours
+(one join and one min-aggregation), then jumps to its label's label (a second
+join), which roughly halves the distance to the component's smallest node.  Labels only decrease and always name a
 node of the same component, so when a round changes nothing every component
 carries its smallest node as label.  Each round's labels are checkpointed to
 the shared checkpoint folder, which bounds the plan and survives lost
@@ -49,7 +49,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).distinct()
     both = cut_lineage(both)
-    labels = cut_lineage(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    # Start from the smallest of each node and its neighbours (the first propagation step).
+    nearest = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_nearest"))
+    labels = cut_lineage(
+        nodes.select("node").distinct().join(nearest, "node", "left").select(
+            "node", F.least(F.col("node"), F.coalesce(F.col("_nearest"), F.col("node"))).alias("label")
+        )
+    )
     for _ in range(MAX_ROUNDS):
         offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
             F.col("src").alias("node"), "label"
