@@ -47,3 +47,20 @@ def test_stage_failing_twice_fails_the_run(spark):
     with pytest.raises(StageFailed):
         run_stage(spark, run_dir, "s", broken, retries=1)
     assert not stage_done(spark, run_dir, "s")
+
+
+def test_wave_returns_results_in_order_and_raises_the_first_failure(spark):
+    from starmart.jobs.concurrent import run_wave
+
+    assert run_wave([lambda i=i: spark.range(i).count() for i in range(5)]) == [0, 1, 2, 3, 4]
+    finished = []
+
+    def ok():
+        finished.append(spark.range(10).count())
+
+    def broken():
+        raise RuntimeError("made-up failure for the test")
+
+    with pytest.raises(RuntimeError):
+        run_wave([ok, broken, ok])
+    assert finished == [10, 10]
