@@ -2,7 +2,9 @@
 
 A source folder holds the seven raw tables as `<name>.parquet` (see
 `starmart.sources.raw`).  Every function reads what it needs from there and
-returns a lazy DataFrame; nothing is collected to the driver.
+returns a DataFrame.  No table passes through the driver: the only values
+collected are bounded ones such as row counts of size checks and the list of
+monthly files a merge walks through.
 """
 
 from __future__ import annotations
