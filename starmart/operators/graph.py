@@ -1,29 +1,21 @@
 """Connected components of a large graph as repeated joins and aggregations.
 
-Every node starts labelled with the smallest of itself and its neighbours.
-Each round a node takes the smallest label among itself and its neighbours
-(one join and one min-aggregation), then jumps to its label's label (a second
-join), which roughly halves the distance to the component's smallest node.  Labels only decrease and always name a
-node of the same component, so when a round changes nothing every component
-carries its smallest node as label.  Each round's labels are checkpointed to
-the shared checkpoint folder, which bounds the plan and survives lost
-executors.
-
-Aggregations are partial before their shuffle, so a hub node with a huge
-degree costs one row per task on the way to its label.
+Two steps alternate until only stars are left, each node pointing at the smallest node of its
+component.  The first links every node's larger neighbours to its smallest one, the second links a
+node and its smaller neighbours to the smallest of them.  Both keep components whole, and the number
+of rounds grows with the logarithm of the longest chain.
+
+Aggregations are partial before their shuffle.  Each node's smallest neighbour is checkpointed before
+it is joined back, so that adaptive execution can split the rows of a hub node.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import cut_lineage
 
-# Rounds after which a graph is declared not converging (labels strictly drop
-# each round, so this only trips on a broken input such as NaN node ids).
-MAX_ROUNDS = 200
-
 
 def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     """Edges linking every member of a group to the group's smallest member.
@@ -32,7 +24,7 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     instead of one per pair.
     """
     m = memberships.where(F.col(group).isNotNull()).select(node, group).distinct()
-    hubs = m.groupBy(group).agg(F.min(node).alias("_hub"))
+    hubs = cut_lineage(m.groupBy(group).agg(F.min(node).alias("_hub")))
     return (
         m.join(hubs, group)
         .where(F.col(node) != F.col("_hub"))
@@ -40,40 +32,43 @@ def star_edges(memberships: DataFrame, node: str, group: str) -> DataFrame:
     )
 
 
+def _to_smallest(edges: DataFrame, smallest: Column, keep: Column) -> DataFrame:
+    """Link the neighbours of each `src` that `keep` selects to the smallest node around that `src`."""
+    low = cut_lineage(edges.groupBy("src").agg(smallest.alias("low")))
+    return edges.join(low, "src").where(keep).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+
+
+def _round(edges: DataFrame) -> DataFrame:
+    """One round over distinct edges whose `src` is larger than their `dst`."""
+    both = edges.union(edges.select("dst", "src"))
+    larger = _to_smallest(both, F.least("src", F.min("dst")), F.col("dst") > F.col("src")).distinct()
+    larger = cut_lineage(larger)
+    smaller = _to_smallest(larger, F.min("dst"), F.col("dst") > F.col("low"))
+    own = larger.groupBy("src").agg(F.min("dst").alias("dst"))
+    return cut_lineage(smaller.union(own).distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either points at one node or is pointed at."""
+    ends = edges.select(F.col("src").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("dst", F.lit(0), F.lit(1))
+    )
+    counts = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return counts.where("out + into > 1").limit(1).count() == 0
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label) for every node of `nodes` (column `node`), label = smallest node of its component.
 
     `edges` has columns src and dst and is treated as undirected.
     """
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = cut_lineage(both)
-    # Start from the smallest of each node and its neighbours (the first propagation step).
-    nearest = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_nearest"))
-    labels = cut_lineage(
-        nodes.select("node").distinct().join(nearest, "node", "left").select(
-            "node", F.least(F.col("node"), F.coalesce(F.col("_nearest"), F.col("node"))).alias("label")
-        )
+    edges = edges.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    edges = cut_lineage(edges.distinct())
+    while not _only_stars(edges):
+        edges = _round(edges)
+    return (
+        nodes.select("node")
+        .distinct()
+        .join(edges.withColumnRenamed("src", "node"), "node", "left")
+        .select("node", F.coalesce("dst", "node").alias("label"))
     )
-    for _ in range(MAX_ROUNDS):
-        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
-        )
-        lowest = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        parent = lowest.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = lowest.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("jump"), F.col("label"))).alias("label")
-        )
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
