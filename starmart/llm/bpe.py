@@ -179,6 +179,11 @@ class Tokenizer:
         return out
 
 
+    def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Tokens of each word of a text; a word may hold unusual white space, but no ASCII space."""
+        return [self._chunk(w) if w.isascii() or not _SPACE.search(w) else tuple(self.encode(w)) for w in words]
+
+
 def _keep(kept: dict[str, tuple[int, ...]], key: str, value: tuple[int, ...]) -> None:
     if len(key) <= _LONGEST_KEPT:
         if len(kept) >= _MOST_KEPT:

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, chat, contamination, credentials, licenses, quality, rules, toxicity
+from starmart.llm import bpe, chat, contamination, credentials, jaccard, licenses, lm, quality, rules, toxicity
 from starmart.llm.labelled import fold, labelled_sample
 from starmart.session import cut_lineage
 
 #: Folds of five, the first of which is held out of training.
 FOLDS = 5
+#: The language model holds out the third of seven folds.
+LM_FOLDS, LM_HELD_OUT = 7, 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 LEAST_QUALITY = 0.3
 LEAST_TOXICITY = 0.5
@@ -31,7 +33,8 @@ def load_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def training_sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Labelled documents of the training folds, few enough to fit a model on."""
     return cut_lineage(labelled_sample(docs, labels.where(fold("doc_id", FOLDS) != 0), label))
 
 
@@ -64,7 +67,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document from a classifier fitted on labels of the training folds."""
     docs = _texts(spark, sf_dir)
-    model = quality.train_quality(_training_sample(docs, _table(spark, sf_dir, "labels"), "quality"))
+    model = quality.train_quality(training_sample(docs, _table(spark, sf_dir, "labels"), "quality"))
     return quality.score_quality(docs, model).select(
         "doc_id",
         (fold("doc_id", FOLDS) == 0).alias("held_out"),
@@ -81,7 +84,7 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity score of every document from a lexicon learned on labels of the training folds."""
     docs = _texts(spark, sf_dir)
-    lexicon = toxicity.learn_lexicon(_training_sample(docs, _table(spark, sf_dir, "labels"), "toxic"))
+    lexicon = toxicity.learn_lexicon(training_sample(docs, _table(spark, sf_dir, "labels"), "toxic"))
     return toxicity.score_toxicity(docs, lexicon).select(
         "doc_id",
         (fold("doc_id", FOLDS) == 0).alias("held_out"),
@@ -122,3 +125,14 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     good = _table(spark, sf_dir, "labels").where("quality = 1")
     ratios = rules.log_ratios(rules.count_ngrams(labelled_sample(docs, good, "quality")), rules.count_ngrams(docs))
     return rules.apply_rules(docs, ratios).drop("text")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size of every document's shingle set, and the group of near copies that it belongs to."""
+    return jaccard.join_similar(_texts(spark, sf_dir))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document under word frequencies and under the attention model."""
+    scored = lm.score_documents(_texts(spark, sf_dir), fold("doc_id", LM_FOLDS) != LM_HELD_OUT, load_tokenizer())
+    return scored.withColumn("held_out", fold("doc_id", LM_FOLDS) == LM_HELD_OUT)
