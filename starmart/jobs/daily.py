@@ -1,60 +1,83 @@
 """The daily full reload: delivered files to staged Parquet, staging tables and star schema.
 
-Every stage replaces its outputs whole, so the result depends only on the
-delivered files.  A stage that completes leaves a marker under the run's
-folder; a restarted run skips completed stages and resumes at the one that
-failed.  A failing stage is retried once; if it fails again the run fails and
-later stages do not start.
+Every stage replaces its outputs whole, so the result depends only on the delivered files.  A stage
+that completes is noted in the run's journal with a fingerprint of the delivered files.  A restarted
+run skips a stage only if the files are the same and the stage's outputs are still there, and resumes
+at the first other one.  A run that finished starts afresh when called again.  A failing stage is
+retried once; if it fails again the run fails and later stages do not start.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from starmart.jobs.staging import extract_sources, load_staging
+from starmart.jobs.staging import SOURCES, extract_sources, load_staging, staged_path
 from starmart.jobs.warehouse import WAREHOUSE_TABLES, refresh_warehouse
 from starmart.sources.tables import row_count_table
 
+FINISHED = "finished"
+
 
 class StageFailed(RuntimeError):
     """A stage of the reload failed after its retries."""
 
 
-def _marker(run_dir: str, stage: str) -> str:
-    return f"{run_dir}/{stage}.done"
+def fingerprint(spark: SparkSession, input_dir: str) -> str:
+    """A digest of the names, sizes and times of the delivered files; their contents are not read."""
+    files = spark.read.format("binaryFile").load(input_dir).select("path", "length", "modificationTime")
+    rows = sorted(tuple(map(str, r)) for r in files.collect())
+    return spark.range(1).select(F.sha2(F.lit(str(rows)), 256)).first()[0]
 
 
-def stage_done(spark: SparkSession, run_dir: str, stage: str) -> bool:
-    try:
-        spark.read.parquet(_marker(run_dir, stage)).limit(1).collect()
-    except AnalysisException:
-        return False
-    return True
+@dataclass
+class Journal:
+    """Completed stages of one run date, one small appended file per stage."""
 
+    spark: SparkSession
+    run_dir: str
 
-def mark_done(spark: SparkSession, run_dir: str, stage: str) -> None:
-    spark.createDataFrame([(stage,)], "stage string").write.mode("overwrite").parquet(
-        _marker(run_dir, stage)
-    )
+    def entries(self) -> list[tuple[int, str, str]]:
+        try:
+            return [tuple(r) for r in self.spark.read.parquet(f"{self.run_dir}/journal").select("attempt", "stage", "files").collect()]
+        except AnalysisException:
+            return []
+
+    def attempt(self) -> int:
+        """Number of the unfinished attempt, or of a new one after a finished run."""
+        return sum(stage == FINISHED for _, stage, _ in self.entries())
+
+    def note(self, attempt: int, stage: str, files: str) -> None:
+        row = self.spark.createDataFrame([(attempt, stage, files)], "attempt int, stage string, files string")
+        row.coalesce(1).write.mode("append").parquet(f"{self.run_dir}/journal")
 
 
-def run_stage(
-    spark: SparkSession, run_dir: str, stage: str, work: Callable[[], object], retries: int = 1
-) -> None:
-    """Run `work` unless the stage is already done; retry it `retries` times, then fail."""
-    if stage_done(spark, run_dir, stage):
-        return
+def run_stage(stage: str, work: Callable[[], object], retries: int = 1) -> None:
+    """Run `work`; retry it `retries` times, then fail."""
     for attempt in range(retries + 1):
         try:
             work()
-            break
+            return
         except Exception as exc:
             if attempt == retries:
                 raise StageFailed(f"stage {stage} failed after {retries + 1} attempts") from exc
-    mark_done(spark, run_dir, stage)
+
+
+def _staged(spark: SparkSession, staged_dir: str) -> bool:
+    try:
+        for source in SOURCES:
+            spark.read.parquet(staged_path(staged_dir, source))
+    except AnalysisException:
+        return False
+    return True
+
+
+def _stored(spark: SparkSession, namespace: str, names) -> bool:
+    return all(spark.catalog.tableExists(f"{namespace}.{name}") for name in names)
 
 
 def daily_star_refresh(
@@ -69,14 +92,51 @@ def daily_star_refresh(
     """Run the three stages for `run_date`; one row per warehouse table with its row count."""
     root = work_dir.rstrip("/")
     run_dir = f"{root}/runs/{run_date}"
-    staged_dir = f"{root}/staged"
-    run_stage(spark, run_dir, "extract", lambda: extract_sources(spark, input_dir, staged_dir), retries)
-    run_stage(
-        spark, run_dir, "load",
-        lambda: load_staging(spark, staged_dir, staging_ns, f"{root}/staging"), retries,
-    )
-    run_stage(
-        spark, run_dir, "build",
-        lambda: refresh_warehouse(spark, staging_ns, warehouse_ns, f"{root}/warehouse"), retries,
+    journal = Journal(spark, run_dir)
+    attempt = journal.attempt()
+    staged_dir = f"{run_dir}/staged-{attempt}"
+    files = ""
+
+    def look() -> None:
+        nonlocal files
+        files = fingerprint(spark, input_dir)
+
+    run_stage("extract", look, retries)
+    done = {stage for a, stage, f in journal.entries() if a == attempt and f == files}
+    stages = (
+        ("extract", lambda: extract_sources(spark, input_dir, staged_dir), lambda: _staged(spark, staged_dir)),
+        (
+            "load",
+            lambda: load_staging(spark, staged_dir, staging_ns, f"{root}/staging"),
+            lambda: _stored(spark, staging_ns, [s.table for s in SOURCES]),
+        ),
+        (
+            "build",
+            lambda: refresh_warehouse(spark, staging_ns, warehouse_ns, f"{root}/warehouse"),
+            lambda: _stored(spark, warehouse_ns, WAREHOUSE_TABLES),
+        ),
     )
+    # All dates share the tables, so a stage that fills them counts as done only if no other run has
+    # started to write them since.
+    skip = True
+    for stage, work, there in stages:
+        skip = skip and stage in done and there() and (stage == "extract" or _last_run(spark, root, stage) == f"{run_date}/{attempt}")
+        if not skip:
+            _note_run(spark, root, stage, f"{run_date}/{attempt}")
+            run_stage(stage, work, retries)
+            journal.note(attempt, stage, files)
+    journal.note(attempt, FINISHED, files)
     return row_count_table(spark, warehouse_ns, WAREHOUSE_TABLES)
+
+
+def _note_run(spark: SparkSession, root: str, stage: str, run: str) -> None:
+    row = spark.range(1).select(F.lit(run).alias("run"), F.current_timestamp().alias("at"))
+    row.coalesce(1).write.mode("append").parquet(f"{root}/writers/{stage}")
+
+
+def _last_run(spark: SparkSession, root: str, stage: str) -> str | None:
+    """The run that last started to write the stage's tables."""
+    try:
+        return spark.read.parquet(f"{root}/writers/{stage}").agg(F.max_by("run", "at")).first()[0]
+    except AnalysisException:
+        return None

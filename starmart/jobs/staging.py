@@ -44,7 +44,11 @@ DEMOGRAPHIC_COLUMNS = (
 
 @dataclass(frozen=True)
 class Source:
-    """One delivered file: its name, separator, staged dataset, staging table and column types."""
+    """One delivered file: its name, separator, staged dataset, staging table and column types.
+
+    `multi_line` says that quoted fields may hold line breaks.  The two large files hold codes and
+    numbers only and are read in splits; a line break in them fails the job instead of breaking a row.
+    """
 
     file_name: str
     dataset: str
@@ -52,6 +56,7 @@ class Source:
     kind: str
     sep: str = ","
     rename: tuple[str, ...] | None = None
+    multi_line: bool = True
 
     def types(self) -> dict[str, str]:
         return dict(schema_columns(self.kind))
@@ -62,8 +67,8 @@ SOURCES = (
     Source("USPORT.csv", "usport", "ports", PORT_CODES),
     Source("USSTATE.csv", "usstate", "states", STATE_CODES),
     Source("airport-codes_csv.csv", "airportcodes", "airport_codes", AIRPORTS),
-    Source("immigration_data_sample.csv", "immigration", "immigration_data", ARRIVAL_RECORDS),
-    Source("GlobalLandTemperaturesByCity.csv", "globaltempbycity", "weathers", CITY_TEMPERATURES),
+    Source("immigration_data_sample.csv", "immigration", "immigration_data", ARRIVAL_RECORDS, multi_line=False),
+    Source("GlobalLandTemperaturesByCity.csv", "globaltempbycity", "weathers", CITY_TEMPERATURES, multi_line=False),
     Source(
         "us-cities-demographics.csv", "demographic", "demographic", CITY_DEMOGRAPHICS,
         sep=";", rename=DEMOGRAPHIC_COLUMNS,
@@ -77,7 +82,7 @@ def staged_path(staged_dir: str, source: Source) -> str:
 
 def read_delivered(spark: SparkSession, source: Source, input_dir: str) -> DataFrame:
     """One delivered file with its columns renamed (when the source says so) and typed by name."""
-    df = read_csv_text(spark, f"{input_dir.rstrip('/')}/{source.file_name}", sep=source.sep)
+    df = read_csv_text(spark, f"{input_dir.rstrip('/')}/{source.file_name}", sep=source.sep, multiLine=source.multi_line)
     if source.rename is not None:
         df = rename_all(df, source.rename)
     return cast_by_name(df, source.types())

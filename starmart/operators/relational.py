@@ -88,24 +88,6 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def spread_small(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition an under-split input by `key` across every task slot; leave others alone.
-
-    An input read as fewer partitions than the session has task slots (a
-    few large row groups) would run the expensive stage on a few cores.  Such
-    an input is at most one split per slot in size, so hashing it by `key` is
-    cheap and cannot build a large skewed task, and a later grouping whose
-    keys include `key` needs no further shuffle.  A large input keeps its read
-    splits and the partial aggregation that protects hot keys.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(slots, key) if parts < slots else df
-
-
 def lookup(
     fact: DataFrame,
     dim: DataFrame,

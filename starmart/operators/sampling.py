@@ -42,12 +42,13 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly round(n * fraction) uniformly chosen rows of each stratum (NULL is a stratum).
 
-    The same seed and input (same files, same read splits) give the same sample.
+    Each row's draw is a hash of the seed and its values, so the sample depends on the seed and the
+    rows alone, not on how they are read; equal rows are interchangeable.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     cols = df.columns
-    keyed = df.withColumn("_u", F.rand(seed))
+    keyed = df.withColumn("_u", F.xxhash64(F.lit(seed), *cols) / F.lit(2.0**64) + 0.5)
     sizes = keyed.groupBy(F.col(stratum).alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
     q1, q2 = _bounds(F.col("_n"), fraction, delta)
     bounds = sizes.select(

@@ -384,10 +384,15 @@ SPIKE_BASELINE_DAYS = 28
 SPIKE_RATIO = 3.0
 
 
+#: Mean daily arrivals from which on a port can have spikes.
+SPIKE_LEAST_BASELINE = 1.0
+
+
 def port_daily_spikes(fact: DataFrame, days: int = SPIKE_BASELINE_DAYS, ratio: float = SPIKE_RATIO) -> DataFrame:
     """Each port-day against the mean of the port's previous `days` calendar days (empty days count 0).
 
-    `spike` marks days with at least `ratio` times the baseline; the window
+    A port's days count from its first arrival on.  `spike` marks days with at least `ratio` times the
+    baseline, if that is `SPIKE_LEAST_BASELINE` or more: a second arrival at a quiet port is no spike.  The window
     runs over daily aggregates, so a hot port costs one row per day.
     """
     per_day = (
@@ -397,11 +402,13 @@ def port_daily_spikes(fact: DataFrame, days: int = SPIKE_BASELINE_DAYS, ratio: f
     )
     day_number = F.datediff(F.col("ARRIVAL_DATE"), F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("PORT_NAME").orderBy(day_number).rangeBetween(-days, -1)
-    baseline = F.coalesce(F.sum("arrivals").over(w), F.lit(0)) / F.lit(float(days))
+    first = F.min(day_number).over(Window.partitionBy("PORT_NAME"))
+    observed = F.greatest(F.least(F.lit(days), day_number - first), F.lit(1))
+    baseline = F.coalesce(F.sum("arrivals").over(w), F.lit(0)) / observed.cast("double")
     out = per_day.withColumn("baseline_mean", baseline)
     rate = F.when(F.col("baseline_mean") > 0, F.col("arrivals") / F.col("baseline_mean"))
     return out.withColumn("ratio", rate).withColumn(
-        "spike", F.coalesce(F.col("ratio") >= ratio, F.lit(False))
+        "spike", F.coalesce((F.col("ratio") >= ratio) & (F.col("baseline_mean") >= SPIKE_LEAST_BASELINE), F.lit(False))
     )
 
 
@@ -653,10 +660,11 @@ PORT_DAILY_SPIKES_SQL = with_fact("""
 , d AS (SELECT PORT_NAME, ARRIVAL_DATE, count(*) AS arrivals FROM fact
         WHERE PORT_NAME IS NOT NULL AND ARRIVAL_DATE IS NOT NULL GROUP BY 1, 2)
 , b AS (SELECT *, coalesce(sum(arrivals) OVER (PARTITION BY PORT_NAME ORDER BY ARRIVAL_DATE
-                  RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING), 0) / 28.0 AS baseline_mean
+                  RANGE BETWEEN INTERVAL 28 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING), 0)
+               / CAST(greatest(least(28, ARRIVAL_DATE - min(ARRIVAL_DATE) OVER (PARTITION BY PORT_NAME)), 1) AS DOUBLE) AS baseline_mean
         FROM d)
 SELECT PORT_NAME, ARRIVAL_DATE, arrivals, baseline_mean,
        CASE WHEN baseline_mean > 0 THEN arrivals / baseline_mean END AS ratio,
-       coalesce(CASE WHEN baseline_mean > 0 THEN arrivals / baseline_mean END >= 3.0, false) AS spike
+       baseline_mean >= 1.0 AND arrivals / baseline_mean >= 3.0 AS spike
 FROM b
 """)

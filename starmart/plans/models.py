@@ -124,7 +124,7 @@ def forecast_next_month(series: DataFrame, cutoff_idx: int | None = None) -> Dat
 
     Seasonal with growth when two years of history exist: the same month a
     year earlier, scaled by the last twelve months over the twelve before.
-    Otherwise the mean of the last three months.
+    Otherwise the mean of those of the last three months that the port has a history for.
     """
     s = series if cutoff_idx is None else series.where(F.col("month_idx") <= cutoff_idx)
     t = F.col("_t")
@@ -132,7 +132,7 @@ def forecast_next_month(series: DataFrame, cutoff_idx: int | None = None) -> Dat
     idx, y = F.col("month_idx"), F.col("arrivals")
     agg = s.groupBy("PORT_NAME").agg(
         F.first(t).alias("_t"),
-        (F.sum(F.when(idx.between(t - 2, t), y)) / F.lit(3.0)).alias("recent_mean"),
+        F.avg(F.when(idx.between(t - 2, t), y)).alias("recent_mean"),
         F.max(F.when(idx == t - 11, y)).alias("year_ago"),
         F.sum(F.when(idx.between(t - 11, t), y)).alias("last_12"),
         F.sum(F.when(idx.between(t - 23, t - 12), y)).alias("prev_12"),

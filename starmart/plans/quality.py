@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import days_to_date, parse_mmddyyyy
 from starmart.functions.dates import as_date
-from starmart.operators.relational import sized_broadcast, spread_small
+from starmart.operators.relational import sized_broadcast
 from starmart.plans.warehouse import DIM_COUNTRY_SQL, FACT_IMMIGRATION_SQL
 from starmart.sources.raw import RECORD_COLUMNS, SOURCE_TABLES, schema_columns
 
@@ -48,7 +48,7 @@ def unmatched_codes_report(
 def duplicate_record_report(records: DataFrame) -> DataFrame:
     """Record ids on two or more rows, with their distinct versions and the columns that differ."""
     cols = list(records.columns)
-    versions = spread_small(records, "cicid").groupBy(*cols).agg(_n().alias("_n"))
+    versions = records.groupBy(*cols).agg(_n().alias("_n"))
 
     def differs(c: str) -> Column:
         x = F.col(c)
@@ -93,8 +93,7 @@ def late_file_records(records: DataFrame) -> DataFrame:
     file_idx = F.col("i94yr").cast("int") * 12 + F.col("i94mon").cast("int")
     lag = file_idx - arrival_idx
     return (
-        spread_small(records, "cicid")
-        .distinct()
+        records.distinct()
         .groupBy(
             F.col("i94yr").cast("int").alias("file_year"),
             F.col("i94mon").cast("int").alias("file_month"),
@@ -223,6 +222,9 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         ]
         cells = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
         per_value = cells.groupBy("column_name", "is_text", "value").agg(_n().alias("n"))
+        # One empty entry per column keeps the columns of an empty table.
+        columns = [(f.name, f.dataType.typeName() == "string", None, 0) for f in df.schema.fields]
+        per_value = per_value.unionByName(df.sparkSession.createDataFrame(columns, "column_name string, is_text boolean, value string, n long"))
         text_len = F.when(F.col("is_text"), F.length("value"))
         prof = per_value.groupBy("column_name").agg(
             F.sum("n").cast("long").alias("row_count"),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from starmart.operators.graph import connected_components, star_edges
 from starmart.operators.sampling import stratified_sample
-from pyspark.sql.utils import AnalysisException
+from starmart.session import cut_lineage
 
 # Columns kept by the stratified record sample.
 SAMPLE_COLUMNS = ("cicid", "i94port", "arrdate", "i94res", "i94addr", "admnum", "visatype")
@@ -30,8 +33,9 @@ def traveler_record_links(records: DataFrame) -> DataFrame:
     )
     edges = star_edges(tokens, "cicid", "token")
     nodes = records.select(F.col("cicid").alias("node")).distinct()
-    labels = connected_components(nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    labels = cut_lineage(connected_components(nodes, edges))
+    # Stored first, so that adaptive execution can split the rows of one giant cluster in the join.
+    sizes = cut_lineage(labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size")))
     return labels.join(sizes, "label").select(
         F.col("node").alias("cicid"), F.col("label").alias("cluster_id"), "cluster_size"
     )
@@ -47,20 +51,32 @@ def stratified_record_sample(records: DataFrame, fraction: float = 0.01, seed: i
 HLL_LG_K = 14
 
 
+#: Ports whose estimate is below this are counted exactly.
+EXACT_BELOW = 200
+
+
 def approx_distinct_admissions_by_port(records: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct admission numbers per port code from a mergeable HLL sketch, and exact rows."""
+    """Distinct admission numbers per port code, and rows.
+
+    Large ports get the estimate of a mergeable HLL sketch.  Ports estimated below `EXACT_BELOW` are
+    counted exactly in a second pass over their few records.
+    """
+    known = records.where(F.col("i94port").isNotNull()).select("i94port", "admnum")
     admnum = F.col("admnum")
-    return (
-        records.where(F.col("i94port").isNotNull())
-        .groupBy("i94port")
-        .agg(
+    estimates = cut_lineage(
+        known.groupBy("i94port").agg(
             # The sketch takes whole numbers; a 64-bit hash of the double keeps every distinct value.
             F.hll_sketch_estimate(
                 F.hll_sketch_agg(F.when(admnum.isNotNull(), F.xxhash64(admnum)), lg_k)
-            ).alias("distinct_admissions"),
+            ).alias("estimate"),
             F.count(F.lit(1)).alias("rows"),
         )
     )
+    few = estimates.where(F.col("estimate") < EXACT_BELOW).select("i94port")
+    exact = known.join(few, "i94port", "left_semi").distinct().groupBy("i94port").agg(F.count("admnum").alias("exact"))
+    return estimates.join(exact, "i94port", "left").select(
+        "i94port", F.coalesce("exact", "estimate").alias("distinct_admissions"), "rows"
+    )
 
 
 FILE_MONTH = "file_month"
@@ -70,84 +86,68 @@ def _file_month() -> Column:
     return F.col("i94yr").cast("int") * 100 + F.col("i94mon").cast("int")
 
 
-def _read_target(spark: SparkSession, path: str) -> DataFrame | None:
+def _published(spark: SparkSession, target_path: str) -> tuple[int, dict[int, str]]:
+    """Number of the last merge, and the folder that holds each filing month's current rows."""
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.parquet(f"{target_path}/months")
+        last = rows.agg(F.max("merge")).first()[0]
+        return last, {r.month: r.folder for r in rows.where(F.col("merge") == last).collect()}
     except AnalysisException:
-        return None
-
-
-def merge_file(
-    spark: SparkSession, target_path: str, file_rows: DataFrame, staging_path: str, key: str = "cicid"
-) -> None:
-    """Merge one monthly file into the keyed table at `target_path`, partitioned by filing month.
-
-    Every row of a key the file holds is replaced by the file's distinct rows
-    of that key.  Only the filing months that hold those keys are rewritten:
-    a semi-join over the key and partition columns finds them, their new
-    contents are written completely to `staging_path`, and only then replace
-    the table's partitions (dynamic partition overwrite).  If a merge would
-    empty a month, the whole table is rewritten from a staged copy instead,
-    since a partition that receives no rows is not replaced.  Merging the
-    same file again changes nothing.
-    """
-    fresh = file_rows.distinct().withColumn(FILE_MONTH, _file_month())
-    current = _read_target(spark, target_path)
-    if current is None:
-        fresh.write.mode("overwrite").partitionBy(FILE_MONTH).parquet(target_path)
-        return
-    keys = fresh.select(key).distinct().withColumn("_in_file", F.lit(True))
-    fresh_months = {r[0] for r in fresh.select(FILE_MONTH).distinct().collect()}
-    # One pass over the target's key and month columns: which months hold the file's keys,
-    # and whether each of them keeps any other row.
-    months = (
-        current.select(key, FILE_MONTH)
-        .join(keys, key, "left")
-        .groupBy(FILE_MONTH)
-        .agg(
-            F.max(F.col("_in_file").isNotNull()).alias("touched"),
-            F.max(F.col("_in_file").isNull()).alias("keeps_rows"),
-        )
-        .where("touched")
-        .collect()
-    )
-    affected = [r[FILE_MONTH] for r in months]
-    kept = current.where(F.col(FILE_MONTH).isin(affected)).join(keys.drop("_in_file"), key, "left_anti")
-    if any(not r["keeps_rows"] and r[FILE_MONTH] not in fresh_months for r in months):
-        whole = current.join(keys, key, "left_anti").unionByName(fresh)
-        whole.write.mode("overwrite").partitionBy(FILE_MONTH).parquet(staging_path)
-        spark.read.parquet(staging_path).write.mode("overwrite").partitionBy(FILE_MONTH).parquet(target_path)
-        return
-    kept.unionByName(fresh).write.mode("overwrite").partitionBy(FILE_MONTH).parquet(staging_path)
-    (
-        spark.read.parquet(staging_path)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(FILE_MONTH)
-        .parquet(target_path)
-    )
+        return -1, {}
 
 
-def file_keys(records: DataFrame) -> list[tuple[float, float]]:
-    """The (year, month) file keys present, ascending: one entry per monthly file."""
-    return [
-        (r.i94yr, r.i94mon)
-        for r in records.select("i94yr", "i94mon").distinct().orderBy("i94yr", "i94mon").collect()
-    ]
+def merge_file(spark: SparkSession, target_path: str, file_rows: DataFrame, key: str = "cicid") -> None:
+    """Merge one monthly file into the keyed table at `target_path`.
+
+    Every row of a key that the file holds is replaced by the file's distinct rows of that key; all
+    other rows stay, also those of the file's own month.  Only months that hold such keys, or that the
+    file adds rows to, are written, into a new folder.  The list of current folders is published last,
+    as one small file: a merge that fails at any point leaves the old table whole, and can be run again.
+    Merging the same file twice changes nothing.
+    """
+    fresh = file_rows.distinct().withColumn(FILE_MONTH, _file_month())
+    last, folders = _published(spark, target_path)
+    written = f"{target_path}/rows/merge-{last + 1}-{uuid.uuid4().hex[:12]}"
+    if folders:
+        keys = fresh.select(key).distinct()
+        current = spark.read.parquet(*folders.values()).withColumn(FILE_MONTH, _file_month())
+        touched = {r[0] for r in current.join(keys, key, "left_semi").select(FILE_MONTH).distinct().collect()}
+        touched |= {r[0] for r in fresh.select(FILE_MONTH).distinct().collect()}
+        old = [f for m, f in folders.items() if m in touched]
+        if old:
+            kept = spark.read.parquet(*old).withColumn(FILE_MONTH, _file_month()).join(keys, key, "left_anti")
+            fresh = kept.unionByName(fresh)
+        folders = {m: f for m, f in folders.items() if m not in touched}
+    fresh.write.partitionBy(FILE_MONTH).parquet(written)
+    months = [r[0] for r in fresh.select(FILE_MONTH).distinct().collect()]
+    folders |= {m: f"{written}/{FILE_MONTH}={m}" for m in months}
+    listed = spark.createDataFrame([(last + 1, m, f) for m, f in folders.items()], "merge int, month int, folder string")
+    listed.coalesce(1).write.mode("append").parquet(f"{target_path}/months")
+
+
+def file_keys(records: DataFrame) -> list[int]:
+    """The filing months present, ascending, as year * 100 + month: one per monthly file."""
+    return [r[0] for r in records.select(_file_month().alias("m")).distinct().orderBy("m").collect()]
 
 
 def merged_table(spark: SparkSession, target_path: str, columns: list[str]) -> DataFrame:
     """The keyed table without its partition column, columns in record order."""
-    return spark.read.parquet(target_path).select(*columns)
+    _, folders = _published(spark, target_path)
+    return spark.read.parquet(*folders.values()).select(*columns)
 
 
 def monthly_fact_upsert(
     spark: SparkSession, records: DataFrame, target_path: str, staging_root: str
 ) -> DataFrame:
-    """Merge every monthly file of `records` into the table at `target_path` in filing order."""
-    for i, (yr, mon) in enumerate(file_keys(records)):
-        file_rows = records.where((F.col("i94yr") == yr) & (F.col("i94mon") == mon))
-        merge_file(spark, target_path, file_rows, f"{staging_root.rstrip('/')}/merge-{i:04d}")
+    """Merge every monthly file of `records` into the table at `target_path` in filing order.
+
+    The records are written once by filing month, so each merge reads its own month only.
+    """
+    files = f"{staging_root.rstrip('/')}/files"
+    records.withColumn(FILE_MONTH, _file_month()).write.partitionBy(FILE_MONTH).parquet(files)
+    by_month = spark.read.parquet(files)
+    for month in file_keys(records):
+        merge_file(spark, target_path, by_month.where(F.col(FILE_MONTH) == month).select(*records.columns))
     return merged_table(spark, target_path, records.columns)
 
 

@@ -23,7 +23,7 @@ from starmart.functions import (
     visa_category,
     year_prefix,
 )
-from starmart.operators.relational import DEFAULT_BROADCAST_ROWS, enrich, pivot_average, spread_small
+from starmart.operators.relational import DEFAULT_BROADCAST_ROWS, enrich, pivot_average
 
 # Race categories averaged into the city dimension, and the column each becomes.
 RACE_COLUMNS = {
@@ -140,7 +140,7 @@ def fact_immigration(
     day counts outside the years 1 to 9999.
     """
     joined = enrich(
-        spread_small(records, "cicid"),
+        records,
         [
             (countries, "i94res", "COUNTRY_ID"),
             (ports, "i94port", "PORT_ID"),

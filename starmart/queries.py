@@ -57,39 +57,50 @@ def city_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Star schema tables
+# Star schema tables: each job stores its warehouse table, replacing it, and returns it read back.
+
+WAREHOUSE = "warehouse"
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """`df` as warehouse table `name`; a namespace that is missing is made in the shared folder."""
+    spark = df.sparkSession
+    ensure_namespace(spark, WAREHOUSE, work_path(spark, WAREHOUSE))
+    replace_table(df, f"{WAREHOUSE}.{name}")
+    return read_table(spark, WAREHOUSE, name)
 
 
 def dim_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.dim_country(_read(spark, source_dir, COUNTRY_CODES))
+    return store(wh.dim_country(_read(spark, source_dir, COUNTRY_CODES)), "D_COUNTRY")
 
 
 def dim_port(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.dim_port(_read(spark, source_dir, PORT_CODES))
+    return store(wh.dim_port(_read(spark, source_dir, PORT_CODES)), "D_PORT")
 
 
 def dim_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.dim_state(_read(spark, source_dir, STATE_CODES))
+    return store(wh.dim_state(_read(spark, source_dir, STATE_CODES)), "D_STATE")
 
 
 def dim_airport(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.dim_airport(_read(spark, source_dir, AIRPORTS))
+    return store(wh.dim_airport(_read(spark, source_dir, AIRPORTS)), "D_AIRPORT")
 
 
 def dim_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.dim_weather(_read(spark, source_dir, CITY_TEMPERATURES))
+    return store(wh.dim_weather(_read(spark, source_dir, CITY_TEMPERATURES)), "D_WEATHER")
 
 
 def dim_city_demo(spark: SparkSession, source_dir: str) -> DataFrame:
-    return city_dimension(spark, source_dir)
+    return store(city_dimension(spark, source_dir), "D_CITY_DEMO")
 
 
 def fact_immigration(spark: SparkSession, source_dir: str) -> DataFrame:
-    return arrivals_fact(spark, source_dir)
+    return store(arrivals_fact(spark, source_dir), "F_IMMIGRATION_DATA")
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.dim_time(arrivals_fact(spark, source_dir))
+    """The calendar, from the dates of the stored fact."""
+    return store(wh.dim_time(fact_immigration(spark, source_dir)), "D_TIME")
 
 
 # ---------------------------------------------------------------------------
@@ -147,12 +158,12 @@ def arrivals_per_capita_by_state(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def weekday_arrival_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = arrivals_fact(spark, source_dir)
+    fact = fact_immigration(spark, source_dir)
     return ar.weekday_arrival_pattern(fact, wh.dim_time(fact))
 
 
 def quarterly_arrivals_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = arrivals_fact(spark, source_dir)
+    fact = fact_immigration(spark, source_dir)
     return ar.quarterly_arrivals_by_state(fact, wh.dim_time(fact))
 
 
@@ -482,7 +493,7 @@ def parquet_sink_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the records twice to one Parquet folder (the second replaces the first), read back."""
     path = f"{work_path(spark, 'parquet_sink_overwrite')}/records.parquet"
     records = _read(spark, source_dir, ARRIVAL_RECORDS)
-    write_parquet(records.limit(0), path)
+    write_parquet(records, path)
     write_parquet(records, path)
     return spark.read.parquet(path)
 

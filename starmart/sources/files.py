@@ -28,8 +28,12 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", **options) -> DataF
 
 
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",", **options) -> DataFrame:
-    """Every field as text; a doubled quote inside a quoted field is one quote character."""
-    return _reader(spark, sep, {"inferSchema": False, "escape": '"', **options}).csv(path)
+    """Every field as text; a doubled quote inside a quoted field is one quote character.
+
+    A row with too many or too few fields fails the job.  Pass `multiLine=True` for a file whose quoted
+    fields may hold line breaks; such a file is read as one split.
+    """
+    return _reader(spark, sep, {"inferSchema": False, "escape": '"', "mode": "FAILFAST", **options}).csv(path)
 
 
 def cast_by_name(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

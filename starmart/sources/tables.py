@@ -1,10 +1,9 @@
 """Catalog tables in namespaces, replaced whole without losing the old table on failure.
 
-Spark's session catalog cannot `CREATE OR REPLACE` a Parquet table, and an
-overwriting `saveAsTable` that fails halfway leaves no table at all.  So a
-replacement is written under a fresh name first; only once it is complete is
-the old table renamed away, the new one renamed in, and the old one dropped.
-A failed write leaves the previous table readable.
+Every version of a table has a folder of its own under the namespace's location, so replacing a table
+moves no files and never meets a folder that an earlier session left behind.  The new version is
+complete before the old name is given up, and gets its name back if the swap fails.  Replaced versions
+leave the catalog; their folders stay until the owner's retention rules remove them.
 """
 
 from __future__ import annotations
@@ -39,14 +38,15 @@ def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
 def replace_table(df: DataFrame, table: str) -> None:
     """Store `df` as `table` ('namespace.name'), replacing rows and schema.
 
-    The old table stays readable until the new one is fully written.
+    The old table stays readable until the new one is fully written, and if the swap fails.
     """
     spark = df.sparkSession
     namespace, name = table.rsplit(".", 1)
     tag = uuid.uuid4().hex[:12]
     staged = qualified(namespace, f"{name}__new_{tag}")
     try:
-        df.write.format("parquet").saveAsTable(quote(staged))
+        folder = spark.catalog.getDatabase(quote(namespace)).locationUri.rstrip("/")
+        df.write.format("parquet").option("path", f"{folder}/{name}-{tag}").saveAsTable(quote(staged))
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {quote(staged)}")
         raise
@@ -54,7 +54,13 @@ def replace_table(df: DataFrame, table: str) -> None:
     if spark.catalog.tableExists(table):
         retired = qualified(namespace, f"{name}__old_{tag}")
         spark.sql(f"ALTER TABLE {quote(table)} RENAME TO {quote(retired)}")
-    spark.sql(f"ALTER TABLE {quote(staged)} RENAME TO {quote(table)}")
+    try:
+        spark.sql(f"ALTER TABLE {quote(staged)} RENAME TO {quote(table)}")
+    except Exception:
+        if retired:
+            spark.sql(f"ALTER TABLE {quote(retired)} RENAME TO {quote(table)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quote(staged)}")
+        raise
     if retired:
         spark.sql(f"DROP TABLE IF EXISTS {quote(retired)}")
 

@@ -1,19 +1,17 @@
 """Running daily arrival counts per port code over the record stream.
 
-Event time is the arrival day.  Records may be filed months after they
-arrived, so the watermark trails the newest arrival day by four months plus a
-margin: later records still update their day, and state older than that is
-dropped.  Two stateful aggregations share the stream: a count of rows per
-(port, day), and a count of distinct record ids per (port, day) built on a
-streaming deduplication of (port, day, record id).  Both keep their state in
-the checkpoint and emit, each micro-batch, the keys they updated.  The state
-is keyed and spread across partitions by key, and counting is partially
-aggregated before each shuffle, so a hot port costs one row per task.
+Two stateful aggregations share the stream.  Rows are counted per (port, day); that state is as small
+as the result, so it is kept for good and no record is ever too late.  Distinct record ids need a
+streaming deduplication, whose state is dropped four months and a margin behind the newest event.  An
+event's time is its arrival day, but no later than the end of the month it was filed in, so a record
+dated into the future can't push the others out.  Both keep their state in the checkpoint and emit,
+each micro-batch, the keys they updated.  Counting is partially aggregated before each shuffle, so a
+hot port costs one row per task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,12 +24,18 @@ DEFAULT_LATENESS = "130 days"
 KEY = ["i94port", "arrival_day"]
 
 
-def _events(records: DataFrame, lateness: str) -> DataFrame:
+def _events(records: DataFrame) -> DataFrame:
     day = days_to_date("arrdate", what="arrdate")
     return (
         records.where(F.col("i94port").isNotNull() & F.col("arrdate").isNotNull())
-        .select("i94port", "cicid", day.cast("timestamp").alias("arrival_ts"))
-        .withWatermark("arrival_ts", lateness)
+        .select(
+            "i94port",
+            "cicid",
+            day.cast("timestamp").alias("arrival_ts"),
+            F.least(day, F.coalesce(F.last_day(F.make_date(F.col("i94yr").cast("int"), F.col("i94mon").cast("int"), F.lit(1))), day))
+            .cast("timestamp")
+            .alias("event_ts"),
+        )
     )
 
 
@@ -48,11 +52,12 @@ def start_port_daily_counts(
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start the two counting queries; their updates land under `out_dir`."""
-    events = _events(records, lateness)
+    events = _events(records)
     rows = events.groupBy("i94port", "arrival_ts").agg(F.count(F.lit(1)).alias("records"))
     ids = (
-        events.dropDuplicates(["i94port", "arrival_ts", "cicid"])
-        .groupBy("i94port", "arrival_ts")
+        events.withWatermark("event_ts", lateness)
+        .dropDuplicates(["i94port", "arrival_ts", "event_ts", "cicid"])
+        .groupBy("i94port", "arrival_ts", "event_ts")
         .agg(F.count(F.lit(1)).alias("distinct_records"))
     )
     queries = []
@@ -68,13 +73,11 @@ def start_port_daily_counts(
 
 
 def _latest(spark: SparkSession, path: str, value: str) -> DataFrame:
+    """The last update of each key, added up per port and day."""
     updates = spark.read.parquet(path)
-    w = Window.partitionBy("i94port", "arrival_ts").orderBy(F.col("batch").desc())
-    return (
-        updates.withColumn("_pos", F.row_number().over(w))
-        .where(F.col("_pos") == 1)
-        .select("i94port", "arrival_ts", value)
-    )
+    keys = [c for c in updates.columns if c not in (value, "batch")]
+    last = updates.groupBy(*keys).agg(F.max_by(value, "batch").alias(value))
+    return last.groupBy("i94port", "arrival_ts").agg(F.sum(value).alias(value))
 
 
 def port_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:

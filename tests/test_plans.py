@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from starmart import queries as q
+from starmart.sources.raw import read_source
 from starmart.plans import warehouse as wh
 
 
@@ -15,18 +16,18 @@ def plan(df) -> str:
 
 
 def test_airport_filters_reach_the_scan(spark, small):
-    p = plan(q.dim_airport(spark, small))
+    p = plan(wh.dim_airport(read_source(spark, small, "airports")))
     assert "PushedFilters: [IsNotNull(iso_country), IsNotNull(type), EqualTo(iso_country,US), Not(EqualTo(type,closed))]" in p
 
 
 def test_weather_filter_reaches_the_scan_and_prunes_columns(spark, small):
-    p = plan(q.dim_weather(spark, small))
+    p = plan(wh.dim_weather(read_source(spark, small, "city_temperatures")))
     assert "EqualTo(Country,United States)" in p
     assert "AverageTemperatureUncertainty" not in p.split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_fact_broadcasts_its_three_lookups_and_shuffles_once_for_distinct(spark, small):
-    p = plan(q.fact_immigration(spark, small))
+    p = plan(q.arrivals_fact(spark, small))
     assert p.count("BroadcastHashJoin LeftOuter") == 3
     records_scan = [s for s in p.split("Scan parquet")[1:] if "i94_records" in s][0]
     read_schema = records_scan.split("ReadSchema:")[1].split("\n")[0]
@@ -35,7 +36,7 @@ def test_fact_broadcasts_its_three_lookups_and_shuffles_once_for_distinct(spark,
 
 
 def test_city_pivot_takes_one_shuffle(spark, small):
-    tree = plan(q.dim_city_demo(spark, small)).split("\n\n")[0]
+    tree = plan(q.city_dimension(spark, small)).split("\n\n")[0]
     assert tree.count("Exchange") == 1 and tree.count("HashAggregate") == 2
 
 
@@ -46,18 +47,6 @@ def test_calendar_from_a_stored_fact_reads_one_column(spark, small, tmp_path):
     assert "ReadSchema: struct<ARRIVAL_DATE:date>" in p
 
 
-def test_spread_small_only_spreads_under_split_inputs(spark):
-    from starmart.operators.relational import spread_small
-
-    slots = spark.sparkContext.defaultParallelism
-    few = spark.range(1000).coalesce(1)
-    spread = spread_small(few, "id")
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    many = spark.range(0, 1000, 1, slots * 2)
-    assert spread_small(many, "id").rdd.getNumPartitions() == slots * 2
-
-
 def test_broadcast_check_bounds_rows_and_bytes(spark):
     from pyspark.sql import functions as F
 

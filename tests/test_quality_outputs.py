@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.jobs.daily import StageFailed, run_stage, stage_done
+from starmart.jobs.daily import FINISHED, Journal, StageFailed, run_stage
 from starmart.plans import quality as dq
 from starmart.session import work_path
 
@@ -23,8 +23,7 @@ def test_clean_and_quarantine_partition_the_records(spark, odd):
     assert len(counts) == 7
 
 
-def test_stage_is_retried_once_then_marked_done(spark):
-    run_dir = work_path(spark, "stages")
+def test_stage_is_retried_once():
     calls = []
 
     def flaky():
@@ -32,21 +31,36 @@ def test_stage_is_retried_once_then_marked_done(spark):
         if len(calls) == 1:
             raise RuntimeError("made-up transient failure for the test")
 
-    run_stage(spark, run_dir, "s", flaky, retries=1)
-    assert len(calls) == 2 and stage_done(spark, run_dir, "s")
-    run_stage(spark, run_dir, "s", flaky, retries=1)
+    run_stage("s", flaky, retries=1)
     assert len(calls) == 2
 
 
-def test_stage_failing_twice_fails_the_run(spark):
-    run_dir = work_path(spark, "stages_fail")
+def test_stage_failing_twice_fails_the_run():
+    calls = []
 
     def broken():
+        calls.append(1)
         raise RuntimeError("made-up failure for the test")
 
     with pytest.raises(StageFailed):
-        run_stage(spark, run_dir, "s", broken, retries=1)
-    assert not stage_done(spark, run_dir, "s")
+        run_stage("s", broken, retries=1)
+    assert len(calls) == 2
+
+
+def test_finished_run_starts_a_new_attempt(spark):
+    journal = Journal(spark, work_path(spark, "journal"))
+    assert journal.attempt() == 0
+    journal.note(0, "extract", "f")
+    assert journal.attempt() == 0 and journal.entries() == [(0, "extract", "f")]
+    journal.note(0, FINISHED, "f")
+    assert journal.attempt() == 1
+
+
+def test_profile_keeps_the_columns_of_an_empty_table(spark):
+    empty = spark.createDataFrame([], "a string, b double")
+    rows = {r.column_name: r for r in dq.column_profile({"t": empty}).collect()}
+    assert set(rows) == {"a", "b"}
+    assert all((r.row_count, r.null_count, r.distinct_count, r.max_length) == (0, 0, 0, None) for r in rows.values())
 
 
 def test_wave_returns_results_in_order_and_raises_the_first_failure(spark):

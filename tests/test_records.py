@@ -108,9 +108,9 @@ def test_monthly_upsert_equals_latest_filings_and_repeats_are_no_ops(spark, smal
     merged = rec.monthly_fact_upsert(spark, recs, f"{root}/t", f"{root}/s")
     expected = rec.latest_filings(recs)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
-    yr, mon = rec.file_keys(recs)[-1]
+    last = rec.file_keys(recs)[-1]
     before = merged.collect()
-    rec.merge_file(spark, f"{root}/t", recs.where((F.col("i94yr") == yr) & (F.col("i94mon") == mon)), f"{root}/again")
+    rec.merge_file(spark, f"{root}/t", recs.where(F.col("i94yr") * 100 + F.col("i94mon") == last))
     after = rec.merged_table(spark, f"{root}/t", recs.columns)
     assert after.exceptAll(spark.createDataFrame(before, after.schema)).count() == 0
     assert after.count() == len(before)
@@ -121,8 +121,8 @@ def test_merge_that_empties_a_month_removes_its_rows(spark):
     root = work_path(spark, "upsert_empty")
     jan = spark.createDataFrame([(1.0, 2016.0, 1.0, "a"), (2.0, 2016.0, 1.0, "b")], schema)
     feb = spark.createDataFrame([(1.0, 2016.0, 2.0, "a2"), (2.0, 2016.0, 2.0, "b2"), (2.0, 2016.0, 2.0, "b2")], schema)
-    rec.merge_file(spark, f"{root}/t", jan, f"{root}/s1")
-    rec.merge_file(spark, f"{root}/t", feb, f"{root}/s2")
+    rec.merge_file(spark, f"{root}/t", jan)
+    rec.merge_file(spark, f"{root}/t", feb)
     got = sorted(tuple(r) for r in rec.merged_table(spark, f"{root}/t", jan.columns).collect())
     assert got == [(1.0, 2016.0, 2.0, "a2"), (2.0, 2016.0, 2.0, "b2")]
 
@@ -134,11 +134,65 @@ def test_merge_rewrites_only_months_holding_the_keys(spark):
     mar = spark.createDataFrame([(3.0, 2016.0, 3.0, "c")], schema)
     apr = spark.createDataFrame([(2.0, 2016.0, 4.0, "b4"), (4.0, 2016.0, 4.0, "d")], schema)
     for i, f in enumerate((jan, mar, apr)):
-        rec.merge_file(spark, f"{root}/t", f, f"{root}/s{i}")
+        rec.merge_file(spark, f"{root}/t", f)
     got = sorted(tuple(r) for r in rec.merged_table(spark, f"{root}/t", jan.columns).collect())
     assert got == [(1.0, 2016.0, 1.0, "a"), (2.0, 2016.0, 4.0, "b4"), (3.0, 2016.0, 3.0, "c"), (4.0, 2016.0, 4.0, "d")]
 
 
+MERGE_SCHEMA = "cicid double, i94yr double, i94mon double, v string"
+
+
+def merged(spark, path):
+    return sorted(tuple(r) for r in rec.merged_table(spark, path, ["cicid", "v"]).collect())
+
+
+def test_second_file_of_a_month_keeps_the_first(spark):
+    path = work_path(spark, "upsert_same_month")
+    rec.merge_file(spark, path, spark.createDataFrame([(1.0, 2016.0, 1.0, "a"), (2.0, 2016.0, 1.0, "b")], MERGE_SCHEMA))
+    rec.merge_file(spark, path, spark.createDataFrame([(3.0, 2016.0, 1.0, "c"), (2.0, 2016.0, 1.0, "b2")], MERGE_SCHEMA))
+    assert merged(spark, path) == [(1.0, "a"), (2.0, "b2"), (3.0, "c")]
+
+
+def test_merge_that_fails_leaves_the_old_table(spark, monkeypatch):
+    path = work_path(spark, "upsert_failure")
+    rec.merge_file(spark, path, spark.createDataFrame([(1.0, 2016.0, 1.0, "a")], MERGE_SCHEMA))
+    new = spark.createDataFrame([(1.0, 2016.0, 1.0, "z"), (2.0, 2016.0, 2.0, "b")], MERGE_SCHEMA)
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "createDataFrame", lambda *a, **k: 1 / 0)  # fails while publishing
+        with pytest.raises(ZeroDivisionError):
+            rec.merge_file(spark, path, new)
+    assert merged(spark, path) == [(1.0, "a")]
+    rec.merge_file(spark, path, new)
+    assert merged(spark, path) == [(1.0, "z"), (2.0, "b")]
+
+
+def test_long_chain_takes_few_rounds(spark, monkeypatch):
+    from starmart.operators import graph
+
+    rounds = []
+    step = graph._round
+    monkeypatch.setattr(graph, "_round", lambda edges: rounds.append(1) or step(edges))
+    path = [*range(1, 1001), 0]
+    edges = spark.createDataFrame(list(zip(path, path[1:])), "src long, dst long")
+    nodes = spark.createDataFrame([(n,) for n in [*path, 5000]], "node long")
+    labels = {r.node: r.label for r in graph.connected_components(nodes, edges).collect()}
+    assert labels == {**dict.fromkeys(path, 0), 5000: 5000}
+    assert len(rounds) < 30
+
+
+def test_sample_does_not_depend_on_splits(spark, small):
+    recs = records(spark, small)
+    one = rec.stratified_record_sample(recs.repartition(3), 0.1).collect()
+    two = rec.stratified_record_sample(recs.repartition(11), 0.1).collect()
+    assert sorted(map(str, one)) == sorted(map(str, two))
+
+
+def test_forecast_of_a_new_port_uses_the_months_it_has(spark):
+    series = spark.createDataFrame([("N", 24029, 90), ("P", 24029, 1)], "PORT_NAME string, month_idx int, arrivals long")
+    got = {r.PORT_NAME: r.forecast for r in models.forecast_next_month(series).collect()}
+    assert got["N"] == 90.0
+
+
 def test_forecast_matches_hand_computation(spark):
     rows = [("P", m, 10 + m) for m in range(24000, 24030)] + [("Q", m, 5) for m in range(24025, 24030)]
     series = spark.createDataFrame(rows, "PORT_NAME string, month_idx int, arrivals long")

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 
 import pytest
+from starmart.session import work_path
 from pyspark.sql import functions as F
 
 from starmart.jobs.staging import load_table
@@ -110,3 +111,35 @@ def test_delivered_file_with_reordered_columns_keeps_types_by_name(spark):
     row = read_delivered(spark, countries, folder)
     assert dict(row.dtypes) == {"I94CTRY": "string", "Code": "int"}
     assert row.collect()[0].asDict() == {"I94CTRY": "NAME, WITH COMMA", "Code": 582}
+
+
+def test_quoted_line_breaks_stay_and_surplus_fields_fail(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('x,y\n"one\ntwo",3\n')
+    rows = read_csv_text(spark, str(tmp_path / "a.csv"), multiLine=True).collect()
+    assert [tuple(r) for r in rows] == [("one\ntwo", "3")]
+    (tmp_path / "b.csv").write_text("x,y\n1,2,3\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv_text(spark, str(tmp_path / "b.csv")).collect()
+
+
+def test_failed_swap_gives_the_old_table_its_name_back(spark, monkeypatch):
+    from starmart.sources.tables import ensure_namespace, replace_table
+
+    ensure_namespace(spark, "swap_test", work_path(spark, "swap_test"))
+    replace_table(spark.range(3), "swap_test.t")
+    sql, renames = type(spark).sql, []
+
+    def failing(self, query, *args, **kwargs):
+        if " RENAME TO " in query:
+            renames.append(query)
+            if len(renames) == 2:
+                raise RuntimeError("made-up catalog failure for the test")
+        return sql(self, query, *args, **kwargs)
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark), "sql", failing)
+        with pytest.raises(RuntimeError):
+            replace_table(spark.range(5), "swap_test.t")
+    assert spark.table("swap_test.t").count() == 3
+    replace_table(spark.range(5), "swap_test.t")
+    assert spark.table("swap_test.t").count() == 5
