@@ -174,14 +174,20 @@ class Tokenizer:
         out: list[int] = []
         for piece in _pieces(text or ""):
             odd = any(c in piece for c in _NOT_SPACE)
-            chunks = filter(None, _SPACE.split(piece)) if odd else piece.split()
-            out.extend(chain.from_iterable(map(self._chunk, chunks)))
+            chunks = list(filter(None, _SPACE.split(piece))) if odd else piece.split()
+            out.extend(chain.from_iterable(self.encode_words(chunks)))
         return out
 
 
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
         """Tokens of each word of a text; a word may hold unusual white space, but no ASCII space."""
-        return [self._chunk(w) if w.isascii() or not _SPACE.search(w) else tuple(self.encode(w)) for w in words]
+        found = list(map(self.chunks.get, words))
+        if None in found:
+            for i, word in enumerate(words):
+                if found[i] is None:
+                    odd = not word.isascii() and _SPACE.search(word)
+                    found[i] = tuple(self.encode(word)) if odd else self._chunk(word)
+        return found
 
 
 def _keep(kept: dict[str, tuple[int, ...]], key: str, value: tuple[int, ...]) -> None:
