@@ -32,7 +32,7 @@ _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u2
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _PIECE = 1 << 16
 _LONGEST_KEPT = 64
-_MOST_KEPT = 500_000
+_MOST_KEPT = 200_000
 _NEVER = 1 << 60
 
 #: Tokens of short chunks and words seen before, by tokenizer; a Python worker keeps them between tasks.
@@ -256,6 +256,21 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, text: str = "text")
     return add_columns(docs, [text], "token_ids array<int>", task)
 
 
+def round_trip_documents(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """`docs` with `token_ids` and, decoded from them in the same task, `decoded` (token names)."""
+
+    def task():
+        encode, decode = tokenizer.encode, Decoder(tokenizer).decode
+
+        def compute(texts):
+            ids = [encode(t) for t in texts.to_pylist()]
+            return [ids, [decode(i) for i in ids]]
+
+        return compute
+
+    return add_columns(docs, [text], "token_ids array<int>, decoded string", task)
+
+
 def decode_documents(docs: DataFrame, tokenizer: Tokenizer, names: bool = True) -> DataFrame:
     """`docs`, which have `token_ids`, with `decoded string`: token names joined by spaces, or readable text.
 

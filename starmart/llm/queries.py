@@ -40,9 +40,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of tokens of every document, with digests of its token ids and of their decoding."""
-    tokenizer = load_tokenizer()
-    encoded = bpe.encode_documents(_texts(spark, sf_dir), tokenizer)
-    return bpe.decode_documents(encoded, tokenizer).select(
+    return bpe.round_trip_documents(_texts(spark, sf_dir), load_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
