@@ -3,7 +3,7 @@
 Encoding is a streaming transducer.  Whether a pair merges depends on what follows it only through
 pairs that merge earlier in the merge list, so the list itself bounds how far ahead any token can
 look.  The transducer keeps one window of a word, merges it, and emits its leading tokens once that
-many symbols follow them.  Decoding feeds the tokens' bytes to a state machine that turns bytes into
+many symbols follow them.  Words that fit in one window are merged side by side, many at a time.  Decoding feeds the tokens' bytes to a state machine that turns bytes into
 text and holds back an unfinished character.
 
 The file format is the JSON of the `tokenizers` library for a lower-casing BPE whose words end in an
@@ -19,6 +19,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -28,14 +29,14 @@ from starmart.llm.batches import add_columns
 
 #: What separates words: Unicode white space.
 _SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-#: Control characters that str.split() also takes for white space.
-_NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _PIECE = 1 << 16
+#: Words of text whose unknown ones are merged together.
+_RUN = 1 << 18
 _LONGEST_KEPT = 64
 _MOST_KEPT = 200_000
 _NEVER = 1 << 60
 
-#: Tokens of short chunks and words seen before, by tokenizer; a Python worker keeps them between tasks.
+#: Tokens of short texts and words seen before, by tokenizer; a Python worker keeps them between tasks.
 _SEEN: dict[str, tuple[dict[str, tuple[int, ...]], dict[str, tuple[int, ...]]]] = {}
 
 
@@ -71,6 +72,9 @@ class Tokenizer:
             a, b = pair if isinstance(pair, list) else pair.split(" ")
             self.ranks[vocab[a], vocab[b]] = rank
             self.made.append(vocab[a + b])
+        keys = np.array([a << 32 | b for a, b in self.ranks])
+        order = np.argsort(keys)
+        self.pairs, self.pair_ranks = keys[order], np.array(list(self.ranks.values()))[order]
         self._measure()
         self._recall()
 
@@ -137,64 +141,132 @@ class Tokenizer:
             window = window[done:]
         yield from self.merge(window)
 
-    def _word(self, word: str) -> tuple[int, ...]:
-        """Tokens of one word as the split pattern cuts it."""
-        found = self.kept.get(word)
-        if found is None:
-            data = word.encode("utf-8", "replace")
-            symbols = chain(map(self.inner.__getitem__, data[:-1]), [self.final[data[-1]]])
-            found = tuple(self.stream(symbols))
-            _keep(self.kept, word, found)
+    def _rank(self, tokens: np.ndarray, word: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Place in the merge list of the pairs that start at `at`; _NEVER for none and across words."""
+        after = np.minimum(at + 1, len(tokens) - 1)
+        keys = tokens[at] << 32 | tokens[after]
+        found = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        joined = (self.pairs[found] == keys) & (word[at] == word[after]) & (after > at)
+        return np.where(joined, self.pair_ranks[found], _NEVER)
+
+    def _merge_all(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """`merge` for many words side by side: each pass joins one pair in every word that has one."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        data = np.frombuffer(b"".join(words), np.uint8)
+        last = np.cumsum(sizes) - 1
+        tokens = np.array(self.inner)[data]
+        tokens[last] = np.array(self.final)[data[last]]
+        word = np.repeat(np.arange(len(words)), sizes)
+        ranks = self._rank(tokens, word, np.arange(len(tokens)))
+        made = np.array(self.made)
+        finished = []
+        while len(word):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(word)))
+            going = least < _NEVER
+            finished.append((word[~going], tokens[~going]))
+            word, tokens, ranks, least = word[going], tokens[going], ranks[going], least[going]
+            hits = np.flatnonzero(ranks == least)
+            hits = hits[np.diff(word[hits], prepend=-1) != 0]
+            tokens[hits] = made[ranks[hits]]
+            stay = np.ones(len(word), bool)
+            stay[hits + 1] = False
+            word, tokens, ranks = word[stay], tokens[stay], ranks[stay]
+            hits -= np.arange(len(hits))
+            near = np.concatenate([hits, hits[hits > 0] - 1])
+            ranks[near] = self._rank(tokens, word, near)
+        owner = np.concatenate([w for w, _ in finished])
+        order = np.argsort(owner, kind="stable")
+        flat = np.concatenate([t for _, t in finished])[order].tolist()
+        ends = np.cumsum(np.bincount(owner, minlength=len(words))).tolist()
+        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def _learn(self, words: set[str]) -> dict[str, tuple[int, ...]]:
+        """Tokens of each of `words`, which are cut as the split pattern does or special."""
+        found, short, data = {}, [], []
+        for word in words:
+            symbols = word.encode("utf-8", "replace")
+            if word in self.special:
+                found[word] = (self.special[word],)
+            elif len(symbols) < 2 * self.window:
+                short.append(word)
+                data.append(symbols)
+            else:
+                found[word] = tuple(self.stream(chain(map(self.inner.__getitem__, symbols[:-1]), [self.final[symbols[-1]]])))
+        if short:
+            found.update(zip(short, self._merge_all(data)))
+        _keep(self.kept, found)
         return found
 
-    def _plain(self, text: str) -> Iterator[int]:
-        """Tokens of a text without white space or special tokens."""
-        if text.isascii():
-            text = text.lower()
-        else:
-            text = "".join(c.lower() for c in unicodedata.normalize("NFC", text))
-        return chain.from_iterable(map(self._word, self.words.findall(text)))
-
-    def _chunk(self, chunk: str) -> tuple[int, ...]:
-        """Tokens of a text without white space."""
-        found = self.chunks.get(chunk)
-        if found is None:
-            out: list[int] = []
-            at = 0
-            if any(s in chunk for s in self.special):
-                for m in self.specials.finditer(chunk):
-                    out += [*self._plain(chunk[at : m.start()]), self.special[m[0]]]
-                    at = m.end()
-            found = (*out, *self._plain(chunk[at:]))
-            _keep(self.chunks, chunk, found)
-        return found
+    def _tokens(self, words: list[str]) -> Iterator[tuple[int, ...]]:
+        """Tokens of each word that `_cut` gave; the new ones are merged together."""
+        found = list(map(self.kept.get, words))
+        if None not in found:
+            return iter(found)
+        new = self._learn({w for w, f in zip(words, found) if f is None})
+        return (new[w] if f is None else f for w, f in zip(words, found))
+
+    def _plain(self, text: str) -> list[str]:
+        """Words of a text without special tokens."""
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        # Only a capital sigma has a lower case that depends on its neighbours, which the tokenizer ignores.
+        return self.words.findall(text.replace("\u03a3", "\u03c3").lower())
+
+    def _cut(self, text: str) -> list[str]:
+        """Words and special tokens of a text."""
+        out: list[str] = []
+        at = 0
+        if any(s in text for s in self.special):
+            for m in self.specials.finditer(text):
+                out += [*self._plain(text[at : m.start()]), m[0]]
+                at = m.end()
+        return out + self._plain(text[at:])
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of a whole text; null counts as empty."""
-        out: list[int] = []
-        for piece in _pieces(text or ""):
-            odd = any(c in piece for c in _NOT_SPACE)
-            chunks = list(filter(None, _SPACE.split(piece))) if odd else piece.split()
-            out.extend(chain.from_iterable(self.encode_words(chunks)))
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[list[int]]:
+        """Token ids of each whole text, a bounded run of text at a time."""
+        out: list[list[int]] = [[] for _ in texts]
+        run: list[tuple[list[int], int]] = []
+        words: list[str] = []
+
+        def flush() -> None:
+            found = self._tokens(words)
+            for ids, n in run:
+                ids.extend(chain.from_iterable(islice(found, n)))
+            run.clear()
+            words.clear()
+
+        for ids, text in zip(out, texts):
+            for piece in _pieces(text or ""):
+                cut = self._cut(piece)
+                run.append((ids, len(cut)))
+                words += cut
+                if len(words) >= _RUN:
+                    flush()
+        flush()
         return out
 
-
     def encode_words(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Tokens of each word of a text; a word may hold unusual white space, but no ASCII space."""
+        """Tokens of each of `words`, taken as texts of their own."""
         found = list(map(self.chunks.get, words))
         if None in found:
-            for i, word in enumerate(words):
-                if found[i] is None:
-                    odd = not word.isascii() and _SPACE.search(word)
-                    found[i] = tuple(self.encode(word)) if odd else self._chunk(word)
+            cut = {w: self._cut(w) for w, f in zip(words, found) if f is None}
+            tokens = self._tokens(list(chain.from_iterable(cut.values())))
+            new = {w: tuple(chain.from_iterable(islice(tokens, len(parts)))) for w, parts in cut.items()}
+            _keep(self.chunks, new)
+            found = [new[w] if f is None else f for w, f in zip(words, found)]
         return found
 
 
-def _keep(kept: dict[str, tuple[int, ...]], key: str, value: tuple[int, ...]) -> None:
-    if len(key) <= _LONGEST_KEPT:
-        if len(kept) >= _MOST_KEPT:
-            kept.clear()
-        kept[key] = value
+def _keep(kept: dict[str, tuple[int, ...]], new: dict[str, tuple[int, ...]]) -> None:
+    """Remember short words; when there are too many, forget the earlier ones."""
+    if len(kept) + len(new) > _MOST_KEPT:
+        kept.clear()
+    kept.update((k, v) for k, v in islice(new.items(), _MOST_KEPT) if len(k) <= _LONGEST_KEPT)
 
 
 def _pieces(text: str) -> Iterator[str]:
@@ -250,8 +322,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, text: str = "text")
     """
 
     def task():
-        encode = tokenizer.encode
-        return lambda texts: [[encode(t) for t in texts.to_pylist()]]
+        return lambda texts: [tokenizer.encode_all(texts.to_pylist())]
 
     return add_columns(docs, [text], "token_ids array<int>", task)
 
@@ -260,10 +331,10 @@ def round_trip_documents(docs: DataFrame, tokenizer: Tokenizer, text: str = "tex
     """`docs` with `token_ids` and, decoded from them in the same task, `decoded` (token names)."""
 
     def task():
-        encode, decode = tokenizer.encode, Decoder(tokenizer).decode
+        decode = Decoder(tokenizer).decode
 
         def compute(texts):
-            ids = [encode(t) for t in texts.to_pylist()]
+            ids = tokenizer.encode_all(texts.to_pylist())
             return [ids, [decode(i) for i in ids]]
 
         return compute
