@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself.  Each layer is scanned for secrets and for encoded passages:
 percent-encoded, backslash-u escaped, base64, and compressed data inside base64.  Decoded passages
-join the worklist unless the same text was seen before, until nothing new turns up.  Every layer
-remembers which characters of the original text each of its characters comes from.
+join the worklist unless the same text was seen at the same place before, until nothing new turns up.
+Every layer remembers which characters of the original text each of its characters comes from.
 """
 
 from __future__ import annotations
@@ -130,17 +130,18 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     text = text or ""
     found = {(kind, a, b): 0 for a, b, kind in scan(text)}
     todo = [(0, text, None)]
-    seen = {text}
+    seen = {(text, 0, len(text))}
     while todo:
         depth, layer, origin = todo.pop(0)
         for start, inner, spans in unwrap(layer):
-            if inner in seen:
-                continue
-            seen.add(inner)
             if origin:
                 spans = [(origin[start + a][0], origin[start + b - 1][1]) for a, b in spans]
             else:
                 spans = [(start + a, start + b) for a, b in spans]
+            place = (inner, spans[0][0], spans[-1][1])
+            if place in seen:
+                continue
+            seen.add(place)
             todo.append((depth + 1, inner, spans))
             for a, b, kind in scan(inner):
                 found.setdefault((kind, spans[a][0], spans[b - 1][1]), depth + 1)

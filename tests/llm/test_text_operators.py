@@ -153,6 +153,16 @@ def test_secrets_under_layers_of_encoding():
     assert credentials.redact("a token=abcdef b", [(2, 14)]) == "a [secret] b"
 
 
+def test_an_encoded_secret_is_found_at_every_place():
+    secret = "password=hunter2secrets2"
+    packed = base64.b64encode(gzip.compress(secret.encode())).decode()
+    for code in (base64.b64encode(secret.encode()).decode(), packed, "password%3Dhunter2secrets2", r"password\u003dhunter2secrets2"):
+        text = f"one {code} two {code} three"
+        spans = [(a, b) for _, a, b, _ in credentials.find_secrets(text)]
+        assert len(spans) == 2
+        assert credentials.redact(text, spans) == "one [secret] two [secret] three"
+
+
 def test_licence_rules_take_sentences_in_order():
     def named(text):
         return licenses.match_rules(licenses.sentences(text))
