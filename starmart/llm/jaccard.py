@@ -1,4 +1,4 @@
-"""Join documents whose word-shingle sets have a Jaccard similarity of 85 % or more.
+"""Join documents whose word-shingle sets have at least a given Jaccard similarity.
 
 The Jaccard distance is a metric, and the join works on regions around pivots.  Equal sets are one
 point.  Points that share a signature (see `shingles`) go to the region of the smallest of them, and
@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import add_columns, slices
-from starmart.llm.shingles import PERCENT, set_keys, shingle_sets, signatures
+from starmart.llm.shingles import PERCENT, SHINGLE, set_keys, shingle_sets, signatures
 from starmart.llm.words import mix
 from starmart.operators.graph import connected_components
 from starmart.session import cut_lineage
 
-_APART = 1 - PERCENT / 100 + 1e-9
 _PIVOTS = 16
 _SMALL = 256
 _BLOCK = 64
@@ -36,7 +35,8 @@ _FLUSH = 2_000_000
 class Region:
     """Shingle sets as rows of a sparse matrix; shingles that only one set has are left out."""
 
-    def __init__(self, hashes: np.ndarray, starts: np.ndarray):
+    def __init__(self, hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT):
+        self.percent = percent
         self.sizes = np.diff(starts)
         rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
         order = np.argsort(hashes)
@@ -82,7 +82,7 @@ class Region:
             pivots, rest = sets[at : at + _BLOCK], sets[at:]
             common = self.common(rest, pivots)
             union = self.sizes[rest][:, None] + self.sizes[pivots][None, :] - common
-            similar = 100 * common >= PERCENT * union
+            similar = 100 * common >= self.percent * union
             for k in np.flatnonzero(similar.sum(axis=0) > 1):
                 joined = np.unique(self.labels[rest[similar[:, k]]])
                 if len(joined) > 1:
@@ -108,12 +108,13 @@ class Region:
         distance = 1 - common / (self.sizes[sets][:, None] + self.sizes[pivots][None, :] - common)
         home = distance.argmin(axis=1)
         nearest = distance.min(axis=1)
+        apart = 1 - self.percent / 100 + 1e-9
         cells = []
         for k in range(_PIVOTS):
             own = home == k
             if own.any():
                 radius = distance[own, k].max()
-                near = (distance[:, k] <= nearest + 2 * _APART) & (distance[:, k] <= radius + _APART)
+                near = (distance[:, k] <= nearest + 2 * apart) & (distance[:, k] <= radius + apart)
                 cells.append(sets[own | near])
         return cells
 
@@ -134,7 +135,7 @@ def _to_smallest(signature: np.ndarray, points: np.ndarray) -> tuple[np.ndarray,
     return signature, points, points[first][np.cumsum(first) - 1] if len(first) else points
 
 
-def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """One row per signature with its smallest point, and one per link of another point to that one.
 
     A signature thus leaves a task once however many points share it; links are dealt by their point.
@@ -152,8 +153,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for part in slices(batch, "text"):
-            hashes, starts = shingle_sets(part.column("text"))
-            signature, rows = signatures(hashes, starts)
+            hashes, starts = shingle_sets(part.column("text"), words)
+            signature, rows = signatures(hashes, starts, percent)
             held.append((signature, set_keys(hashes, starts)[rows]))
             if sum(len(s) for s, _ in held) >= _FLUSH:
                 yield flush()
@@ -173,31 +174,32 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _emit(points[links], peers[links])
 
 
-def _joined(table: pa.Table) -> pa.Table:
+def _joined(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Each set of a region, or of two of its tiles, with one set it is connected to."""
-    hashes, starts = shingle_sets(table.column("text").combine_chunks())
+    hashes, starts = shingle_sets(table.column("text").combine_chunks(), words)
     keys = table.column("point").to_numpy()
-    labels = Region(hashes, starts).join()
+    labels = Region(hashes, starts, percent).join()
     return pa.table({"point": keys, "peer": keys[labels]})
 
 
-def join_similar(docs: DataFrame) -> DataFrame:
+def join_similar(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id` for each row of `docs` (`doc_id`, `text`).
 
-    A set holds the distinct runs of four words, or all words of a shorter text.  The component of a
-    document is the smallest `doc_id` that similar pairs connect it with.  Null, empty and wordless
+    A set holds the distinct runs of `words` words, or all words of a shorter text.  Sets are similar if
+    their intersection is at least `percent` % of their union.  The component of a document is the
+    smallest `doc_id` that similar pairs connect it with.  Null, empty and wordless
     texts have no shingles and are components of their own.
     """
     docs = docs.select("doc_id", "text")
 
     def keys(texts):
-        hashes, starts = shingle_sets(texts)
+        hashes, starts = shingle_sets(texts, words)
         return [np.diff(starts), set_keys(hashes, starts)]
 
     points = cut_lineage(add_columns(docs, ["text"], "n_shingles long, point long", lambda: keys).drop("text"))
     links = (
         docs.select("text")
-        .mapInArrow(_signed, "spot long, point long, peer long")
+        .mapInArrow(lambda batches: _signed(batches, words, percent), "spot long, point long, peer long")
         .repartition("spot")
         .mapInArrow(_linked, "point long, peer long")
         .select(F.col("point").alias("src"), F.col("peer").alias("dst"))
@@ -221,7 +223,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
         docs.dropDuplicates(["doc_id"])
         .join(dealt, "doc_id")
         .groupBy("region", "low", "high")
-        .applyInArrow(_joined, "point long, peer long")
+        .applyInArrow(lambda table: _joined(table, words, percent), "point long, peer long")
         .select(F.col("point").alias("src"), F.col("peer").alias("dst"))
     )
     groups = connected_components(members.select(F.col("point").alias("node")), pairs)

@@ -127,7 +127,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size of every document's shingle set, and the group of near copies that it belongs to."""
-    return jaccard.join_similar(_texts(spark, sf_dir))
+    return jaccard.join_similar(_texts(spark, sf_dir), words=4, percent=85)
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

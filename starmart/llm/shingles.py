@@ -1,6 +1,6 @@
 """Word shingles of documents, and signatures that any two similar shingle sets share.
 
-Sets A and B are similar if 100 * |A & B| >= 85 * |A | B|.  Seen from the empty set as a pivot, |A| is
+Sets A and B are similar if 100 * |A & B| >= percent * |A | B|.  Seen from the empty set as a pivot, |A| is
 A's distance under the symmetric difference, so by the triangle inequality similar sets have sizes in
 the same or the next band.  Within a band at most `d` shingles tell them apart.  Cut by hash into `d` + 1 parts and a few
 spare ones, similar sets therefore agree exactly on more parts than there are spare ones, and one
@@ -11,41 +11,56 @@ cut that is good for either.
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 
 from starmart.llm.words import distinct, mix, ngrams, split_words
 
+#: Words of a shingle, unless told otherwise.
 SHINGLE = 4
-#: Similar means an intersection of at least this percentage of the union.
+#: Similar means an intersection of at least this percentage of the union, unless told otherwise.
 PERCENT = 85
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _bands() -> np.ndarray:
+@cache
+def _bands(percent: int) -> np.ndarray:
     """Lowest set size of each band; two neighbouring bands hold all sizes that can be similar."""
     lows = [1]
     while lows[-1] < 1 << 40:
-        lows.append(lows[-1] * 100 // PERCENT + 1)
+        lows.append(lows[-1] * 100 // percent + 1)
     return np.array(lows)
 
 
-BANDS = _bands()
+@cache
+def _spare(percent: int) -> int:
+    """Spare parts per hundred differing shingles, so that a cut seldom leaves more parts empty.
+
+    The smallest sets of a band have the fewest shingles for their parts.
+    """
+    most = (100 - percent) * 100 / percent**2
+    for spare in range(2, 100, 2):
+        parts = 1 + spare / 100
+        if parts * np.exp(-1 / (most * parts)) <= 0.7 * spare / 100:
+            return spare
+    raise ValueError(f"sets that share only {percent} % have no common signature")
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text, and the first place of each text's hashes.
+def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of `size` words in a row of each text, and the first place of each text's hashes.
 
     A text with fewer words than a shingle has one shingle of all its words, and none without words.
     """
     words = split_words(texts)
-    hashes, rows = ngrams(words, SHINGLE)
+    hashes, rows = ngrams(words, size)
     counts = words.per_row()
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    short = np.flatnonzero((counts > 0) & (counts < size))
     first = np.cumsum(counts) - counts
     whole = np.zeros(len(short), np.uint64)
-    for k in range(SHINGLE - 1):
+    for k in range(size - 1):
         more = k < counts[short]
         whole[more] = mix(whole[more] + words.hashes[first[short][more] + k]) * _STEP
     hashes = np.concatenate([hashes, whole + np.uint64(1)])
@@ -65,18 +80,19 @@ def set_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(total[starts[1:]] - total[starts[:-1]]).view(np.int64)
 
 
-def signatures(hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def signatures(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """Signature and row for every non-empty part of every set, in its own band and the one below."""
     sizes = np.diff(starts)
-    own = np.searchsorted(BANDS, sizes, side="right") - 1
+    bands = _bands(percent)
+    own = np.searchsorted(bands, sizes, side="right") - 1
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for lower in (0, 1):
         band = own - lower
-        apart = (BANDS[np.maximum(band, 0) + 1] - 1) * (100 - PERCENT) // PERCENT
+        apart = (bands[np.maximum(band, 0) + 1] - 1) * (100 - percent) // percent
         left = np.flatnonzero((band >= 0) & (apart > 0))
         cut = 0
         while len(left):
-            spare = 2 + apart[left] // 50
+            spare = 2 + apart[left] * _spare(percent) // 100
             parts = apart[left] + 1 + spare
             length = sizes[left]
             ahead = np.cumsum(length) - length

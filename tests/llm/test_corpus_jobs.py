@@ -18,8 +18,8 @@ def words(text):
     return WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def components(sets):
-    """Smallest id that pairs with a Jaccard similarity of 85 % connect each id with."""
+def components(sets, percent=85):
+    """Smallest id that pairs with a Jaccard similarity of `percent` % connect each id with."""
     found, parent = defaultdict(list), {i: i for i in sets}
 
     def top(x):
@@ -29,7 +29,7 @@ def components(sets):
 
     for i, s in sorted(sets.items()):
         for other, both in Counter(o for g in s for o in found[g]).items():
-            if 100 * both >= 85 * (len(s) + len(sets[other]) - both):
+            if 100 * both >= percent * (len(s) + len(sets[other]) - both):
                 a, b = top(i), top(other)
                 parent[max(a, b)] = min(a, b)
         for g in s:
@@ -37,19 +37,27 @@ def components(sets):
     return {i: top(i) for i in sets}
 
 
-def shingles(text):
+def shingles(text, n=4):
     w = words(text)
-    return {tuple(w[j : j + 4]) for j in range(len(w) - 3)} if len(w) > 3 else {tuple(w)} - {()}
+    return {tuple(w[j : j + n]) for j in range(len(w) - n + 1)} if len(w) >= n else {tuple(w)} - {()}
 
 
-def test_near_copies_equal_brute_force(spark, medium):
+@pytest.mark.parametrize(("n", "percent"), [(4, 85), (5, 80)])
+def test_near_copies_equal_brute_force(spark, medium, n, percent):
     docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")
-    sets = {r.doc_id: shingles(r.text) for r in docs.collect()}
-    got = jaccard.join_similar(docs).collect()
-    assert {r.doc_id: r.component_id for r in got} == components(sets)
+    sets = {r.doc_id: shingles(r.text, n) for r in docs.collect()}
+    got = jaccard.join_similar(docs, n, percent).collect()
+    assert {r.doc_id: r.component_id for r in got} == components(sets, percent)
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in got)
 
 
+def test_a_copy_with_a_fifth_appended_is_dropped(spark, small):
+    text = " ".join(f"w{i}" for i in range(100))
+    texts = [text, text + "".join(f" more{i}" for i in range(20)), text + "".join(f" other{i}" for i in range(40))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, small).collect()) == [0, 2]
+
+
 def test_large_regions_are_joined_in_tiles(spark, monkeypatch):
     base = [f"w{i}" for i in range(60)]
     texts = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(0, 60)] + [None, "", "one two", "one two"]
