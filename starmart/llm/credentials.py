@@ -13,7 +13,9 @@ import binascii
 import bz2
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame
 
@@ -24,10 +26,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_RUN = re.compile(r"[!-~]+")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPED = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+#: Base64 that goes on in the next lines.
+_WRAPPED = re.compile(r"[A-Za-z0-9+/_-]++(?:[ \t]*+\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 #: A compressed layer unpacks to this many times its size at most, as a guard against bombs.
 _UNPACKED = 1000
 
@@ -47,23 +51,28 @@ def scan(text: str) -> list[tuple[int, int, str]]:
 
 
 def _replaced(text: str, part: re.Pattern, decode) -> tuple[str, list[Span]]:
-    """`text` with the escaped runs decoded, and the span each character comes from."""
+    """`text` with the escaped runs decoded in place, and the span each character comes from."""
     out, spans, at = [], [], 0
     for m in part.finditer(text):
-        decoded = decode(m[0])
+        decoded, widths = decode(m[0])
         out += [text[at : m.start()], decoded]
-        spans += [(i, i + 1) for i in range(at, m.start())] + [m.span()] * len(decoded)
+        ends = list(accumulate(widths, initial=m.start()))
+        spans += chain(zip(range(at, m.start()), range(at + 1, m.start() + 1)), zip(ends, ends[1:]))
         at = m.end()
     out.append(text[at:])
-    return "".join(out), spans + [(i, i + 1) for i in range(at, len(text))]
+    spans += zip(range(at, len(text)), range(at + 1, len(text) + 1))
+    return "".join(out), spans
 
 
-def _from_percent(run: str) -> str:
-    return bytes.fromhex(run.replace("%", "")).decode("utf-8", "replace")
+def _from_percent(run: str) -> tuple[str, list[int]]:
+    """The decoded run, and how many characters of it each character takes; a stray byte is one of its own."""
+    text = bytes.fromhex(run.replace("%", "")).decode("utf-8", "surrogateescape")
+    return text, [3 * len(c.encode("utf-8", "surrogateescape")) for c in text]
 
 
-def _from_escapes(run: str) -> str:
-    return bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+def _from_escapes(run: str) -> tuple[str, list[int]]:
+    text = bytes.fromhex(run.replace("\\u", "")).decode("utf-16-be", "replace")
+    return text, [12 if c > "\uffff" else 6 for c in text]
 
 
 def _readable(data: bytes) -> str | None:
@@ -74,28 +83,35 @@ def _readable(data: bytes) -> str | None:
     return text if sum(c.isprintable() or c.isspace() for c in text) >= 0.9 * len(text) else None
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Contents of gzip, zlib or bzip2 data, or None."""
+def _unpacked(data: bytes) -> tuple[bytes, int] | None:
+    """Contents of gzip, zlib or bzip2 data and how many bytes they take, or None."""
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        packer = zlib.decompressobj(47)
+    elif data[:3] == b"BZh":
+        packer = bz2.BZ2Decompressor()
+    else:
+        return None
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            return zlib.decompressobj(47).decompress(data, _UNPACKED * len(data))
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, _UNPACKED * len(data))
+        return packer.decompress(data, _UNPACKED * len(data)), len(data) - len(packer.unused_data)
     except (zlib.error, OSError, EOFError):
-        pass
-    return None
+        return None
 
 
-def _from_base64(run: str) -> tuple[str, list[Span]] | None:
-    """Text inside a base64 run with the span each character comes from; a packed one maps to the whole run."""
+def _decoded(run: str) -> bytes:
+    """Bytes that a base64 run stands for, with or without padding; none if it is no base64."""
     body = run.rstrip("=").replace("-", "+").replace("_", "/")
     try:
-        data = base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "==")
+        return base64.b64decode(body[: len(body) - (len(body) % 4 == 1)] + "==")
     except binascii.Error:
-        return None
+        return b""
+
+
+def _from_base64(run: str) -> tuple[str, list[Span]] | None:
+    """Text inside a base64 run with the span each character comes from; a packed one maps to the whole run."""
+    data = _decoded(run)
     packed = False
-    while (inner := _unpacked(data)) and inner != data:
-        data, packed = inner, True
+    while (inner := _unpacked(data)) and inner[0] not in (b"", data):
+        data, packed = inner[0], True
     text = _readable(data)
     if not text:
         return None
@@ -109,16 +125,54 @@ def _from_base64(run: str) -> tuple[str, list[Span]] | None:
     return text, spans
 
 
+def _reach(data: bytes) -> int:
+    """How many bytes from the first on are packed data or UTF-8."""
+    if inner := _unpacked(data):
+        return inner[1]
+    try:
+        data.decode("utf-8")
+    except UnicodeDecodeError as e:
+        return e.start
+    return len(data)
+
+
+def _from_lines(block: str) -> Iterator[tuple[int, str, list[Span]]]:
+    """Texts inside base64 that is wrapped over lines of `block`; other words may stand before and after it."""
+    lines = [m.span() for m in _LINE.finditer(block)]
+    joined = "".join(block[a:b] for a, b in lines)
+    places = list(chain.from_iterable(range(a, b) for a, b in lines))
+    starts = list(accumulate((b - a for a, b in lines), initial=0))
+    k = 0
+    while k < len(lines) - 1:
+        at, stop = starts[k], k
+        head = _decoded(joined[at : starts[k + 1]])
+        if _reach(head) > len(head) - 4:
+            reach = -(-_reach(_decoded(joined[at:])) * 4 // 3)
+            stop = bisect_right(starts, at + reach) - 1
+        if stop > k + 1 and (found := _from_base64(joined[at : starts[stop]])):
+            yield 0, found[0], [(places[at + a], places[at + b - 1] + 1) for a, b in found[1]]
+            k = stop
+        else:
+            k += 1
+
+
 def unwrap(text: str) -> Iterator[tuple[int, str, list[Span]]]:
-    """Encoded passages of a layer, decoded once: start in the layer, text, and spans within the passage."""
+    """Encoded passages of a layer, decoded once: start in the layer, text, and spans within the passage.
+
+    Escapes are decoded in place, as the words around them can tell that they hold a secret.  Base64 is
+    decoded run by run, and once more with the lines joined where it may be wrapped.
+    """
     for part, decode in ((_PERCENT, _from_percent), (_ESCAPED, _from_escapes)):
         if part.search(text):
-            for m in _RUN.finditer(text):
-                if part.search(m[0]):
-                    yield m.start(), *_replaced(m[0], part, decode)
+            yield 0, *_replaced(text, part, decode)
+    done = 0
     for m in _BASE64.finditer(text):
         if found := _from_base64(m[0]):
             yield m.start(), *found
+        if m.start() >= done and (block := _WRAPPED.match(text, m.start())):
+            done = block.end()
+            for start, *found in _from_lines(block[0]):
+                yield m.start() + start, *found
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:

@@ -163,6 +163,25 @@ def test_an_encoded_secret_is_found_at_every_place():
         assert credentials.redact(text, spans) == "one [secret] two [secret] three"
 
 
+def test_secrets_between_escapes_and_across_lines():
+    def hidden(text):
+        return credentials.redact(text, [(a, b) for _, a, b, _ in credentials.find_secrets(text)])
+
+    assert hidden(r'{"secret": "ab\u002bcdefg", "n": 1}') == '{"[secret]", "n": 1}'
+    assert hidden("my password: ab%2Bcdefg is") == "my [secret] is"
+    assert hidden("".join(f"\\u{ord(c):04x}" for c in "é😀 token=abcdef")).endswith(r"\u0020[secret]")
+    text = "Some words that fill the line up to th password=hunter2secrets2 and more of them, " + " ".join(map(str, range(99)))
+    for data in (text.encode(), gzip.compress(text.encode())):
+        for width, end in ((64, "\n"), (76, "\r\n  ")):
+            code = base64.b64encode(data).decode()
+            lines = end.join(code[i : i + width] for i in range(0, len(code), width))
+            full = f"averyveryverylongword\n{lines}\nThanks\nall"
+            found = credentials.find_secrets(full)
+            assert any("\n" in full[a:b] for _, a, b, _ in found)
+            assert hidden(full).startswith("averyveryverylongword\n") and hidden(full).endswith("\nThanks\nall")
+            assert all("hunter2" not in layer for _, layer, _ in credentials.unwrap(hidden(full)))
+
+
 def test_licence_rules_take_sentences_in_order():
     def named(text):
         return licenses.match_rules(licenses.sentences(text))
