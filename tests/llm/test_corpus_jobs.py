@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from starmart.llm import jaccard, queries
+from starmart.llm import jaccard, lm, queries
 from starmart.llm.jaccard import Region
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -97,6 +97,13 @@ def test_language_model_counts_equal_brute_force(spark, small):
         assert r.score < 0
 
 
+def test_scores_do_not_depend_on_which_words_are_frequent(spark, small, monkeypatch):
+    wanted = {r.doc_id: r.score for r in queries.language_model_scores(spark, small).collect()}
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 50)
+    got = {r.doc_id: r.score for r in queries.language_model_scores(spark, small).collect()}
+    assert got == pytest.approx(wanted)
+
+
 @pytest.mark.parametrize(("job", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, medium, job, label):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
