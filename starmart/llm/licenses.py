@@ -1,7 +1,7 @@
 """Recognise software and content licences by their sentences.
 
-A text is cut into sentences, each sentence is normalised and mapped to the identifier of a known
-licence sentence, and the sequence of identifiers is matched against ordered rules.  A rule names a
+A text is cut into sentences, each sentence is normalised and mapped to the identifiers of the known
+licence sentences in it, as notices on neighbouring lines need no full stops, and the sequence of identifiers is matched against ordered rules.  A rule names a
 licence by the sentences that state it, in order, with other text allowed between them; the first
 rule that matches takes its sentences, and the rest goes on to the next rules.
 """
@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from starmart.llm.batches import add_columns
 
 _VERSION = r",? ?\(?(?:version |v)?(\d+(?:\.\d+)*)?"
+_PUBLISHED = r"(?: as published by the free software foundation)?(?:[;,] either)?"
 
-#: Known licence sentences, lower-cased with single spaces and straight quotes; a group is a version.
+#: Known licence sentences, in any case, with single spaces and straight quotes; a group is a version.
 SENTENCES = {
-    "spdx": r"spdx-license-identifier: ([\w.+-]+)",
+    "spdx": r"spdx-license-identifier: ([\w+-]+(?:\.[\w+-]+)*)",
     "apache-notice": r"licensed under the apache license" + _VERSION,
     "apache-copy": r"you may obtain a copy of the license at",
     "mit-notice": r"(?:released|licensed|distributed) under the (?:terms of the )?mit license()",
@@ -28,10 +29,10 @@ SENTENCES = {
     "bsd-grant": r"redistribution and use in source and binary forms, with or without modification, are permitted()",
     "bsd-source": r"redistributions of source code must retain the above copyright notice()",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice()",
-    "bsd-names": r"neither the name of .* nor the names of its contributors may be used to endorse()",
-    "lgpl-notice": r"gnu (?:lesser|library) general public license" + _VERSION,
-    "agpl-notice": r"gnu affero general public license" + _VERSION,
-    "gpl-notice": r"gnu general public license(?: as published by the free software foundation)?(?:; either|,)?" + _VERSION,
+    "bsd-names": r"neither the name of .*? nor the names of its contributors may be used to endorse()",
+    "lgpl-notice": r"gnu (?:lesser|library) general public license" + _PUBLISHED + _VERSION,
+    "agpl-notice": r"gnu affero general public license" + _PUBLISHED + _VERSION,
+    "gpl-notice": r"gnu general public license" + _PUBLISHED + _VERSION,
     "mpl-notice": r"mozilla public license" + _VERSION,
     "cc-notice": r"licensed under (?:a )?(?:cc|creative commons)[ -](by(?:-nc)?(?:-sa|-nd)?|zero)" + _VERSION,
     "public-domain": r"released into the public domain()",
@@ -55,9 +56,10 @@ RULES = (
     ("public-domain", ("public-domain",)),
 )
 
-_KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
+_KNOWN = {name: re.compile(pattern, re.I) for name, pattern in SENTENCES.items()}
 _HINT = re.compile(r"licen[sc]e|permission|redistribution|public domain", re.I)
-_SENTENCE = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
+#: A notice also ends with its line if the next one starts with a number, which is no version then.
+_SENTENCE = re.compile(r"(?<=[.!?])\s+|\n\s*\n|(?<=license)[ \t\r]*\n(?=[ \t]*\d)", re.I)
 _COMMENT = re.compile(r"^[ \t]*(?://+|#+|\*+|/\*+|--)[ \t]?", re.M)
 
 LICENSE_COLUMNS = "licenses array<string>, license_sentences array<string>"
@@ -68,16 +70,17 @@ def sentences(text: str) -> list[tuple[str, str]]:
     found = []
     for sentence in _SENTENCE.split(_COMMENT.sub("", text)):
         if _HINT.search(sentence):
-            plain = " ".join(sentence.lower().replace("’", "'").split())
-            for name, pattern in _KNOWN.items():
-                if m := pattern.search(plain):
-                    found.append((name, "-".join(g for g in m.groups() if g)))
-                    break
+            plain = " ".join(sentence.replace("’", "'").split())
+            known = [(m.start(), name, m) for name, pattern in _KNOWN.items() for m in pattern.finditer(plain)]
+            found += [(name, "-".join(g for g in m.groups() if g)) for _, name, m in sorted(known, key=lambda k: k[0])]
     return found
 
 
 def match_rules(found: list[tuple[str, str]]) -> list[str]:
-    """Names of the licences that the sentences state, in the order of the rules, each once."""
+    """Names of the licences that the sentences state, in the order of the rules, each once.
+
+    A licence named without a version is the one that another sentence names with it.
+    """
     left, names = list(found), []
     for name, needed in RULES:
         while True:
@@ -90,9 +93,11 @@ def match_rules(found: list[tuple[str, str]]) -> list[str]:
             if len(places) < len(needed):
                 break
             version = left[places[0]][1]
-            names.append(name.format(version.upper()) if version else name.replace("-{0}", ""))
+            names.append((name, version if name == "{0}" else version.upper()))
             left = [s for i, s in enumerate(left) if i not in places]
-    return list(dict.fromkeys(names))
+    versioned = {name for name, version in names if version}
+    named = [n.format(v) if v else n.replace("-{0}", "") for n, v in names if v or n not in versioned]
+    return list(dict.fromkeys(named))
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -192,6 +192,26 @@ def test_licence_rules_take_sentences_in_order():
     assert named("A license to thrill. No permission needed.") == []
 
 
+def test_licence_headers():
+    def named(text):
+        return licenses.match_rules(licenses.sentences(text))
+
+    assert named("// SPDX-License-Identifier: MIT\n// Copyright someone") == ["MIT"]
+    assert named("# SPDX-License-Identifier: Apache-2.0\n# SPDX-License-Identifier: GPL-2.0-or-later") == ["Apache-2.0", "GPL-2.0-or-later"]
+    for kind, name in (("", "GPL-3"), ("Lesser ", "LGPL-3"), ("Affero ", "AGPL-3")):
+        for mark in ",;":
+            notice = (
+                f" * it under the terms of the GNU {kind}General Public License as published by\n"
+                f" * the Free Software Foundation{mark} either version 3 of the License, or\n * (at your option) any later version.\n"
+                f" *\n * See the GNU {kind}General Public License for more details."
+            )
+            assert named(notice) == [name]
+    both = "Licensed under the Apache License, Version 2.0\nReleased under the MIT License\nby someone"
+    assert [name for name, _ in licenses.sentences(both)] == ["apache-notice", "mit-notice"]
+    assert named(both) == ["MIT", "Apache-2.0"]
+    assert named("Mozilla Public License\n3 files") == ["MPL"]
+
+
 def test_misspelled_and_quoted_terms():
     lexicon = Lexicon({"idiot": 0.9}, {"idiot": 0.7}, frozenset({"idiom"}))
     assert lexicon.score("you are an idiot") > 0.8
