@@ -97,6 +97,15 @@ def test_language_model_counts_equal_brute_force(spark, small):
         assert r.score < 0
 
 
+def test_tokens_are_counted_over_all_texts(spark):
+    tokenizer = queries.load_tokenizer()
+    texts = ["one two " * 3000, *["three four"] * 2500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = lm.train_model(lm.encode_words(docs, tokenizer), tokenizer)
+    one, two, three, four = (model.inputs[tokenizer.encode(w)[0]] for w in ("one", "two", "three", "four"))
+    assert (model.pairs[one, two], model.pairs[two, one], model.pairs[three, four]) == (3000, 2999, 2500)
+
+
 def test_scores_do_not_depend_on_which_words_are_frequent(spark, small, monkeypatch):
     wanted = {r.doc_id: r.score for r in queries.language_model_scores(spark, small).collect()}
     monkeypatch.setattr(lm, "FREQUENT_WORDS", 50)
