@@ -117,11 +117,11 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule counts of every document, and whether it stays.
 
-    Trusted text is a bounded sample of the documents labelled as good; the corpus counts cover all.
+    Trusted text is that of all documents labelled as good.
     """
     docs = _texts(spark, sf_dir)
-    good = _table(spark, sf_dir, "labels").where("quality = 1")
-    ratios = rules.log_ratios(rules.count_ngrams(labelled_sample(docs, good, "quality")), rules.count_ngrams(docs))
+    good = docs.join(_table(spark, sf_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    ratios = rules.log_ratios(rules.count_ngrams(good), rules.count_ngrams(docs))
     return rules.apply_rules(docs, ratios).drop("text")
 
 

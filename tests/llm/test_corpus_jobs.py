@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from starmart.llm import jaccard, lm, queries
+from starmart.llm import jaccard, lm, queries, rules
 from starmart.llm.jaccard import Region
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -113,6 +113,15 @@ def test_scores_do_not_depend_on_which_words_are_frequent(spark, small, monkeypa
     assert got == pytest.approx(wanted)
 
 
+def test_all_good_documents_are_trusted_text(spark, tmp_path, monkeypatch):
+    spark.range(7000).selectExpr("id AS doc_id", "'some words' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(7000).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    counted, ratios = [], rules.log_ratios
+    monkeypatch.setattr(rules, "log_ratios", lambda *counts: counted.extend(c.sum() for c in counts) or ratios(*counts))
+    assert queries.quality_rules(spark, str(tmp_path)).count() == 7000
+    assert counted == [21000, 21000]
+
+
 @pytest.mark.parametrize(("job", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")])
 def test_held_out_accuracy(spark, medium, job, label):
     labels = spark.read.parquet(f"{medium}/labels.parquet")
