@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, chat, contamination, credentials, jaccard, licenses, lm, quality, rules, toxicity
+from starmart.llm import bpe, chat, contamination, credentials, jaccard, language, licenses, lm, quality, rules, toxicity
 from starmart.llm.labelled import fold, labelled_sample
 from starmart.session import cut_lineage
 
@@ -15,6 +15,8 @@ from starmart.session import cut_lineage
 FOLDS = 5
 #: The language model holds out the third of seven folds.
 LM_FOLDS, LM_HELD_OUT = 7, 2
+#: The language tagger holds out the second of three folds.
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 3, 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 LEAST_QUALITY = 0.3
 LEAST_TOXICITY = 0.5
@@ -134,3 +136,17 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log10 probability of every document under word frequencies and under the attention model."""
     scored = lm.score_documents(_texts(spark, sf_dir), fold("doc_id", LM_FOLDS) != LM_HELD_OUT, load_tokenizer())
     return scored.withColumn("held_out", fold("doc_id", LM_FOLDS) == LM_HELD_OUT)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document from a word tagger fitted on the languages of the training folds."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
+    tagger = language.train_tagger(docs.where(~held_out))
+    return language.tag_languages(docs.drop("lang"), tagger).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        F.size("language_spans").alias("n_spans"),
+    )
