@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.nearest import nearest_place, position
 from starmart.plans.warehouse import (
+    CLOSED_TYPE,
     DIM_AIRPORT_SQL,
     DIM_CITY_DEMO_SQL,
     US_COUNTRY,
@@ -63,6 +65,32 @@ def airport_elevation_by_state(airport_dim: DataFrame) -> DataFrame:
     )
 
 
+def _degrees(text: str, letters: str) -> Column:
+    """Signed degrees of a text like '41.52N'; the second letter means south or west."""
+    size = F.regexp_extract(text, rf"^\s*([0-9.]+)\s*[{letters}]\s*$", 1).try_cast("double")
+    return F.when(F.rtrim(text).endswith(letters[1]), -size).otherwise(size)
+
+
+def airport_nearest_weather_place(airports: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """The nearest US temperature place of each open US airport, with its great-circle distance.
+
+    An airport whose coordinates can't be read keeps its row, without a place.
+    """
+    pair = r"^\s*([+-]?[0-9.]+)\s*,\s*([+-]?[0-9.]+)\s*$"
+    longitude, latitude = (F.regexp_extract("coordinates", pair, i).try_cast("double") for i in (1, 2))
+    open_us = airports.where((F.col("iso_country") == US_ISO) & (F.col("type") != CLOSED_TYPE))
+    points = open_us.groupBy("ident").agg(F.min("coordinates").alias("coordinates"))
+    label = ["CITY", "LATITUDE", "LONGITUDE"]
+    places = (
+        temperatures.where(F.col("Country") == US_COUNTRY)
+        .select(F.col("City").alias("CITY"), F.col("Latitude").alias("LATITUDE"), F.col("Longitude").alias("LONGITUDE"))
+        .distinct()
+        .withColumn("position", position(_degrees("LATITUDE", "NS"), _degrees("LONGITUDE", "EW")))
+    )
+    nearest = nearest_place(points.withColumn("position", position(latitude, longitude)), places, "ident", label)
+    return points.select("ident").join(nearest, "ident", "left").select("ident", *label, "distance_km")
+
+
 # ---------------------------------------------------------------------------
 # City demographics
 
@@ -353,3 +381,22 @@ FROM fact f LEFT JOIN climate c ON c.STATE_ID = f.DESTINATION_STATE_ID
 WHERE f.DESTINATION_STATE_ID IS NOT NULL
 GROUP BY 1
 """)
+
+# Every airport against every place.
+AIRPORT_NEAREST_WEATHER_PLACE_SQL = """
+WITH points AS (
+  SELECT ident, radians(TRY_CAST(split_part(coordinates, ',', 1) AS DOUBLE)) AS lon,
+         radians(TRY_CAST(trim(split_part(coordinates, ',', 2)) AS DOUBLE)) AS lat
+  FROM airports WHERE iso_country = 'US' AND type <> 'closed'
+), places AS (
+  SELECT DISTINCT City AS CITY, Latitude AS LATITUDE, Longitude AS LONGITUDE,
+         radians(CAST(rtrim(Latitude, 'NS') AS DOUBLE) * CASE WHEN Latitude LIKE '%S' THEN -1 ELSE 1 END) AS la,
+         radians(CAST(rtrim(Longitude, 'EW') AS DOUBLE) * CASE WHEN Longitude LIKE '%W' THEN -1 ELSE 1 END) AS lo
+  FROM city_temperatures WHERE Country = 'United States'
+), pairs AS (
+  SELECT *, 2 * 6371 * asin(sqrt(sin((la - lat) / 2) ** 2 + cos(la) * cos(lat) * sin((lo - lon) / 2) ** 2)) AS km
+  FROM points LEFT JOIN places ON lat IS NOT NULL
+)
+SELECT ident, CITY, LATITUDE, LONGITUDE, km AS distance_km FROM pairs
+QUALIFY row_number() OVER (PARTITION BY ident ORDER BY round(km, 6), CITY, LATITUDE, LONGITUDE) = 1
+"""

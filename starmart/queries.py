@@ -12,16 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import arrivals as ar
+from starmart.plans import history
 from starmart.plans import places as pl
 from starmart.plans import models
 from starmart.plans import quality as dq
 from starmart.plans import records as rec
+from starmart.plans import stays
 from starmart.plans import steps
 from starmart.jobs.staging import load_table
 from starmart.plans import warehouse as wh
 from starmart.sources.raw import (
     AIRPORTS,
     ARRIVAL_RECORDS,
+    ARRIVAL_SUPPLEMENTS,
     CITY_DEMOGRAPHICS,
     CITY_TEMPERATURES,
     COUNTRY_CODES,
@@ -195,6 +198,10 @@ def departure_match_rate_by_port(spark: SparkSession, source_dir: str) -> DataFr
     return ar.departure_match_rate_by_port(arrivals_fact(spark, source_dir))
 
 
+def visitor_nights_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.visitor_nights_by_state(arrivals_fact(spark, source_dir))
+
+
 def arrivals_vs_airports_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return ar.arrivals_vs_airports_by_state(arrivals_fact(spark, source_dir), dim_airport(spark, source_dir))
 
@@ -223,6 +230,10 @@ def airport_elevation_by_state(spark: SparkSession, source_dir: str) -> DataFram
     return pl.airport_elevation_by_state(dim_airport(spark, source_dir))
 
 
+def airport_nearest_weather_place(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pl.airport_nearest_weather_place(_read(spark, source_dir, AIRPORTS), _read(spark, source_dir, CITY_TEMPERATURES))
+
+
 def largest_cities_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return pl.largest_cities_by_state(city_dimension(spark, source_dir))
 
@@ -364,6 +375,12 @@ def traveler_record_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return rec.traveler_record_links(_read(spark, source_dir, ARRIVAL_RECORDS))
 
 
+def arrival_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of every record id over the monthly files and their supplements."""
+    files = _read(spark, source_dir, ARRIVAL_RECORDS).unionByName(_read(spark, source_dir, ARRIVAL_SUPPLEMENTS))
+    return history.arrival_record_history(files)
+
+
 def stratified_record_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     return rec.stratified_record_sample(_read(spark, source_dir, ARRIVAL_RECORDS))
 

@@ -14,6 +14,7 @@ PORT_CODES = "port_codes"
 STATE_CODES = "state_codes"
 AIRPORTS = "airports"
 ARRIVAL_RECORDS = "i94_records"
+ARRIVAL_SUPPLEMENTS = "i94_supplements"
 CITY_TEMPERATURES = "city_temperatures"
 CITY_DEMOGRAPHICS = "city_demographics"
 
@@ -76,6 +77,9 @@ SOURCE_SCHEMAS = {
     ),
 }
 
+# Supplementary files hold the same columns.
+SOURCE_SCHEMAS[ARRIVAL_SUPPLEMENTS] = SOURCE_SCHEMAS[ARRIVAL_RECORDS]
+
 
 def schema_columns(name: str) -> list[tuple[str, str]]:
     """[(column, SQL type), ...] of a raw table, in file order."""
