@@ -22,8 +22,8 @@ from starmart.llm.words import PUNCTUATION, Words, hash_runs, mix, split_words
 UNKNOWN = "und"
 
 #: Documents that the model is fitted on, about as many of each language, and stretches taken from each.
-MOST_DOCUMENTS = 3_200
-STRETCHES, STRETCH = 12, 12
+MOST_DOCUMENTS = 2_000
+STRETCHES, STRETCH = 8, 12
 #: Longer words aren't learned from.
 LONGEST_LEARNED = 64
 
