@@ -40,31 +40,23 @@ def visitor_nights_by_state(fact: DataFrame) -> DataFrame:
         ),
     )
     daily = changes.groupBy(STATE, "day").agg(F.sum("visitors").alias("visitors"), F.sum("stays").alias("stays"))
-    # Every month start is a change of nothing, so that no stretch between two changes crosses months.
-    months = daily.groupBy(STATE).agg(F.min("day").alias("a"), F.max("day").alias("b")).select(
-        STATE,
-        F.explode(F.sequence(F.trunc("a", "month"), "b", F.expr("interval 1 month"))).alias("day"),
-        F.lit(0).cast("long").alias("visitors"),
-        F.lit(0).cast("long").alias("stays"),
-    )
-    changed = daily.unionByName(months).groupBy(STATE, "day").agg(F.sum("visitors").alias("v"), F.sum("stays").alias("s"))
     in_order = Window.partitionBy(STATE).orderBy("day")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    stretches = changed.select(
+    stretches = daily.select(
         STATE,
-        F.trunc("day", "month").alias("month"),
-        F.datediff(F.lead("day").over(in_order), "day").alias("days"),
-        F.sum("v").over(so_far).alias("visitors"),
-        F.sum("s").over(so_far).alias("stays"),
-    )
-    return (
-        stretches.where("days > 0 AND visitors > 0")
-        .groupBy(STATE, "month")
-        .agg(
-            F.sum(F.col("visitors") * F.col("days")).alias("nights"),
-            F.max("stays").alias("stays"),
-            F.max("visitors").alias("peak_visitors"),
-        )
+        "day",
+        F.lead("day").over(in_order).alias("next"),
+        F.sum("visitors").over(so_far).alias("visitors"),
+        F.sum("stays").over(so_far).alias("stays"),
+    ).where("visitors > 0")
+    # A stretch between two changes may cross months; each month gets its part.
+    months = F.sequence(F.trunc("day", "month"), F.date_sub("next", 1), F.expr("interval 1 month"))
+    parts = stretches.withColumn("month", F.explode(months))
+    days = F.datediff(F.least("next", F.add_months("month", 1)), F.greatest("day", "month"))
+    return parts.groupBy(STATE, "month").agg(
+        F.sum(F.col("visitors") * days).alias("nights"),
+        F.max("stays").alias("stays"),
+        F.max("visitors").alias("peak_visitors"),
     )
 
 
