@@ -367,6 +367,13 @@ def stream_port_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def port_daily_counts_late_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records of the monthly and supplementary files that come too late for the streamed counts."""
+    root = work_path(spark, "port_daily_counts_late_report")
+    files = f"{source_dir}/{{{ARRIVAL_RECORDS},{ARRIVAL_SUPPLEMENTS}}}.parquet"
+    return st_ports.port_daily_counts_late_report(spark, files, f"{root}/out", f"{root}/checkpoint")
+
+
 # ---------------------------------------------------------------------------
 # Record-level jobs, model and forecast
 
