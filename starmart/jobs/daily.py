@@ -5,12 +5,16 @@ that completes is noted in the run's journal with a fingerprint of the delivered
 run skips a stage only if the files are the same and the stage's outputs are still there, and resumes
 at the first other one.  A run that finished starts afresh when called again.  A failing stage is
 retried once; if it fails again the run fails and later stages do not start.
+
+A finished run notes where its warehouse tables lie, so that two runs can be compared, also from another
+process and after the tables were replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from starmart.jobs.staging import SOURCES, extract_sources, load_staging, staged_path
 from starmart.jobs.warehouse import WAREHOUSE_TABLES, refresh_warehouse
-from starmart.sources.tables import row_count_table
+from starmart.sources.tables import qualified, row_count_table, table_location
 
 FINISHED = "finished"
 
@@ -125,6 +129,9 @@ def daily_star_refresh(
             _note_run(spark, root, stage, f"{run_date}/{attempt}")
             run_stage(stage, work, retries)
             journal.note(attempt, stage, files)
+    stored = [(attempt, name, table_location(spark, qualified(warehouse_ns, name))) for name in WAREHOUSE_TABLES]
+    noted = spark.createDataFrame(stored, "attempt int, table_name string, location string")
+    noted.coalesce(1).write.mode("append").parquet(f"{run_dir}/tables")
     journal.note(attempt, FINISHED, files)
     return row_count_table(spark, warehouse_ns, WAREHOUSE_TABLES)
 
@@ -140,3 +147,48 @@ def _last_run(spark: SparkSession, root: str, stage: str) -> str | None:
         return spark.read.parquet(f"{root}/writers/{stage}").agg(F.max_by("run", "at")).first()[0]
     except AnalysisException:
         return None
+
+
+def _tables_of(spark: SparkSession, work_dir: str, run_date: str) -> dict[str, str]:
+    """Where the last finished run of a date stored its warehouse tables."""
+    noted = spark.read.parquet(f"{work_dir.rstrip('/')}/runs/{run_date}/tables")
+    return {r.table_name: r.location for r in noted.groupBy("table_name").agg(F.max_by("location", "attempt").alias("location")).collect()}
+
+
+def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: how many rows each table has, and how many were added, removed and kept.
+
+    Whole rows are compared, NULLs equal; of a repeated row each copy counts.  Both tables go through one
+    aggregation, so there is no join that could meet a NULL or a hot key.
+    """
+    rows = before.withColumns({"_b": F.lit(1), "_a": F.lit(0)}).unionByName(after.withColumns({"_b": F.lit(0), "_a": F.lit(1)}))
+    counts = rows.groupBy(*before.columns).agg(F.sum("_b").alias("_before"), F.sum("_a").alias("_after"))
+    b, a = F.col("_before"), F.col("_after")
+    totals = {
+        "rows_before": b,
+        "rows_after": a,
+        "added": F.greatest(a - b, F.lit(0)),
+        "removed": F.greatest(b - a, F.lit(0)),
+        "kept": F.least(a, b),
+    }
+    return counts.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(name) for name, c in totals.items()))
+
+
+def reload_changes(spark: SparkSession, work_dir: str, first_date: str, second_date: str) -> DataFrame:
+    """Rows of each warehouse table after two successive runs, and how many appeared, vanished and stayed.
+
+    The tables of a run stay readable while two later reloads replace them.
+    """
+    first, second = (_tables_of(spark, work_dir, date) for date in (first_date, second_date))
+    parts = [
+        compare_rows(spark.read.parquet(first[name]), spark.read.parquet(second[name])).select(
+            F.lit(name).alias("table_name"),
+            F.col("rows_before").alias("day1_rows"),
+            F.col("rows_after").alias("day2_rows"),
+            "added",
+            "removed",
+            "kept",
+        )
+        for name in WAREHOUSE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)

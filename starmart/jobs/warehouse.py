@@ -6,11 +6,18 @@ fact's joins and deduplication run once.  Each table is replaced whole and a
 failure stops the refresh with earlier tables intact.  Tables that do not
 depend on each other are built concurrently: the three code-list dimensions
 first, then the fact, then the other four.
+
+The fact can be stored by arrival month, in a column beside its own.  Reports
+on some months then read only those, see `arrivals_between`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.jobs.concurrent import run_wave
 from starmart.plans import warehouse as wh
@@ -27,11 +34,19 @@ WAREHOUSE_TABLES = (
     "D_CITY_DEMO", "D_TIME",
 )
 
+FACT = "F_IMMIGRATION_DATA"
+
+#: First day of the month of ARRIVAL_DATE; NULL for facts without a date.
+ARRIVAL_MONTH = "ARRIVAL_MONTH"
+
 
 def refresh_warehouse(
-    spark: SparkSession, staging_ns: str, warehouse_ns: str, location: str | None = None
+    spark: SparkSession, staging_ns: str, warehouse_ns: str, location: str | None = None, by_month: bool = False
 ) -> DataFrame:
-    """Rebuild all eight warehouse tables; one row per table with its row count."""
+    """Rebuild all eight warehouse tables; one row per table with its row count.
+
+    With `by_month` the fact is stored in one partition per arrival month.
+    """
     ensure_namespace(spark, warehouse_ns, location)
 
     def staged(name: str) -> DataFrame:
@@ -50,12 +65,11 @@ def refresh_warehouse(
             lambda: store(wh.dim_state(staged("states")), "D_STATE"),
         ]
     )
-    store(
-        wh.fact_immigration(
-            staged("immigration_data"), stored("D_COUNTRY"), stored("D_PORT"), stored("D_STATE")
-        ),
-        "F_IMMIGRATION_DATA",
-    )
+    fact = wh.fact_immigration(staged("immigration_data"), stored("D_COUNTRY"), stored("D_PORT"), stored("D_STATE"))
+    if by_month:
+        # Rebalancing gathers each month's rows in files of even size; a month too large for one task is split.
+        fact = fact.withColumn(ARRIVAL_MONTH, F.trunc("ARRIVAL_DATE", "month")).hint("rebalance", ARRIVAL_MONTH)
+    replace_table(fact, qualified(warehouse_ns, FACT), ARRIVAL_MONTH if by_month else None)
     run_wave(
         [
             lambda: store(wh.dim_weather(staged("weathers")), "D_WEATHER"),
@@ -65,3 +79,28 @@ def refresh_warehouse(
         ]
     )
     return row_count_table(spark, warehouse_ns, WAREHOUSE_TABLES)
+
+
+def refresh_warehouse_partitioned(
+    spark: SparkSession, staging_ns: str, warehouse_ns: str, location: str | None = None
+) -> DataFrame:
+    """Rebuild the warehouse with the fact stored by arrival month.
+
+    One row per partition of the fact, and one for each other table, with the number of rows stored there.
+    """
+    refresh_warehouse(spark, staging_ns, warehouse_ns, location, by_month=True)
+    month = {FACT: F.col(ARRIVAL_MONTH)}
+    parts = [
+        read_table(spark, warehouse_ns, name)
+        .groupBy(month.get(name, F.lit(None).cast("date")).alias("arrival_month"))
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(name).alias("table_name"), "arrival_month", "row_count")
+        for name in WAREHOUSE_TABLES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def arrivals_between(fact: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Arrivals from `first` to `last` of a fact stored by month; no other month's files are read."""
+    months = F.col(ARRIVAL_MONTH).between(first.replace(day=1), last)
+    return fact.where(months & F.col("ARRIVAL_DATE").between(first, last)).drop(ARRIVAL_MONTH)

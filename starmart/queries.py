@@ -19,6 +19,7 @@ from starmart.plans import quality as dq
 from starmart.plans import records as rec
 from starmart.plans import stays
 from starmart.plans import steps
+from starmart.jobs.monthly import merge_supplements
 from starmart.jobs.staging import load_table
 from starmart.plans import warehouse as wh
 from starmart.sources.raw import (
@@ -49,9 +50,9 @@ def arrivals_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The arrivals fact built from the raw records and the three code lists."""
     return wh.fact_immigration(
         _read(spark, source_dir, ARRIVAL_RECORDS),
-        wh.dim_country(_read(spark, source_dir, COUNTRY_CODES)),
-        wh.dim_port(_read(spark, source_dir, PORT_CODES)),
-        wh.dim_state(_read(spark, source_dir, STATE_CODES)),
+        _countries(spark, source_dir),
+        _ports(spark, source_dir),
+        _states(spark, source_dir),
     )
 
 
@@ -62,31 +63,33 @@ def city_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Star schema tables: each job stores its warehouse table, replacing it, and returns it read back.
 
+# Nothing else writes there: reports build what they need from the source folder.
+
 WAREHOUSE = "warehouse"
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
-    """`df` as warehouse table `name`; a namespace that is missing is made in the shared folder."""
+    """`df` as warehouse table `name`; a namespace that is missing is made where the catalog keeps its tables."""
     spark = df.sparkSession
-    ensure_namespace(spark, WAREHOUSE, work_path(spark, WAREHOUSE))
+    ensure_namespace(spark, WAREHOUSE)
     replace_table(df, f"{WAREHOUSE}.{name}")
     return read_table(spark, WAREHOUSE, name)
 
 
 def dim_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store(wh.dim_country(_read(spark, source_dir, COUNTRY_CODES)), "D_COUNTRY")
+    return store(_countries(spark, source_dir), "D_COUNTRY")
 
 
 def dim_port(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store(wh.dim_port(_read(spark, source_dir, PORT_CODES)), "D_PORT")
+    return store(_ports(spark, source_dir), "D_PORT")
 
 
 def dim_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store(wh.dim_state(_read(spark, source_dir, STATE_CODES)), "D_STATE")
+    return store(_states(spark, source_dir), "D_STATE")
 
 
 def dim_airport(spark: SparkSession, source_dir: str) -> DataFrame:
-    return store(wh.dim_airport(_read(spark, source_dir, AIRPORTS)), "D_AIRPORT")
+    return store(_open_airports(spark, source_dir), "D_AIRPORT")
 
 
 def dim_weather(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -102,8 +105,23 @@ def fact_immigration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar, from the dates of the stored fact."""
-    return store(wh.dim_time(fact_immigration(spark, source_dir)), "D_TIME")
+    return store(wh.dim_time(arrivals_fact(spark, source_dir)), "D_TIME")
+
+
+def _countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wh.dim_country(_read(spark, source_dir, COUNTRY_CODES))
+
+
+def _ports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wh.dim_port(_read(spark, source_dir, PORT_CODES))
+
+
+def _states(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wh.dim_state(_read(spark, source_dir, STATE_CODES))
+
+
+def _open_airports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return wh.dim_airport(_read(spark, source_dir, AIRPORTS))
 
 
 # ---------------------------------------------------------------------------
@@ -161,12 +179,12 @@ def arrivals_per_capita_by_state(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def weekday_arrival_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = fact_immigration(spark, source_dir)
+    fact = arrivals_fact(spark, source_dir)
     return ar.weekday_arrival_pattern(fact, wh.dim_time(fact))
 
 
 def quarterly_arrivals_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    fact = fact_immigration(spark, source_dir)
+    fact = arrivals_fact(spark, source_dir)
     return ar.quarterly_arrivals_by_state(fact, wh.dim_time(fact))
 
 
@@ -203,7 +221,7 @@ def visitor_nights_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def arrivals_vs_airports_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ar.arrivals_vs_airports_by_state(arrivals_fact(spark, source_dir), dim_airport(spark, source_dir))
+    return ar.arrivals_vs_airports_by_state(arrivals_fact(spark, source_dir), _open_airports(spark, source_dir))
 
 
 def port_daily_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,7 +245,7 @@ def airport_counts_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def airport_elevation_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return pl.airport_elevation_by_state(dim_airport(spark, source_dir))
+    return pl.airport_elevation_by_state(_open_airports(spark, source_dir))
 
 
 def airport_nearest_weather_place(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,7 +340,7 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return dq.fact_reconciliation(
         _read(spark, source_dir, ARRIVAL_RECORDS),
-        dim_country(spark, source_dir),
+        _countries(spark, source_dir),
         arrivals_fact(spark, source_dir),
     )
 
@@ -351,9 +369,9 @@ def stream_fact_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return st_fact.stream_fact_incremental(
         spark,
         source_dir,
-        dim_country(spark, source_dir),
-        dim_port(spark, source_dir),
-        dim_state(spark, source_dir),
+        _countries(spark, source_dir),
+        _ports(spark, source_dir),
+        _states(spark, source_dir),
         f"{root}/table",
         f"{root}/checkpoint",
         glob=f"{ARRIVAL_RECORDS}.parquet",
@@ -404,6 +422,15 @@ def monthly_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fact_month_upsert_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the supplementary files into the records stored by filing month, and report what each merge changed."""
+    return merge_supplements(
+        _read(spark, source_dir, ARRIVAL_RECORDS),
+        _read(spark, source_dir, ARRIVAL_SUPPLEMENTS),
+        work_path(spark, "fact_month_upsert_incremental"),
+    )
+
+
 def departure_match_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.departure_match_model(_read(spark, source_dir, ARRIVAL_RECORDS))
 
@@ -433,19 +460,19 @@ def filter_and_not_equal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lookup_join_string(spark: SparkSession, source_dir: str) -> DataFrame:
-    return steps.lookup_join_string(_read(spark, source_dir, ARRIVAL_RECORDS), dim_port(spark, source_dir))
+    return steps.lookup_join_string(_read(spark, source_dir, ARRIVAL_RECORDS), _ports(spark, source_dir))
 
 
 def lookup_join_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
-    return steps.lookup_join_numeric(_read(spark, source_dir, ARRIVAL_RECORDS), dim_country(spark, source_dir))
+    return steps.lookup_join_numeric(_read(spark, source_dir, ARRIVAL_RECORDS), _countries(spark, source_dir))
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     return steps.star_join(
         _read(spark, source_dir, ARRIVAL_RECORDS),
-        dim_country(spark, source_dir),
-        dim_port(spark, source_dir),
-        dim_state(spark, source_dir),
+        _countries(spark, source_dir),
+        _ports(spark, source_dir),
+        _states(spark, source_dir),
     )
 
 
@@ -556,8 +583,8 @@ def table_scan_qualified(spark: SparkSession, source_dir: str) -> DataFrame:
 def table_replace_as_select(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the airport dimension as a table, then replace it by a rebuild; read the result."""
     namespace = _scratch_namespace(spark, "table_replace_as_select")
-    replace_table(dim_country(spark, source_dir), f"{namespace}.D_AIRPORT")
-    replace_table(dim_airport(spark, source_dir), f"{namespace}.D_AIRPORT")
+    replace_table(_countries(spark, source_dir), f"{namespace}.D_AIRPORT")
+    replace_table(_open_airports(spark, source_dir), f"{namespace}.D_AIRPORT")
     return read_table(spark, namespace, "D_AIRPORT")
 
 

@@ -2,18 +2,29 @@
 
 Every version of a table has a folder of its own under the namespace's location, so replacing a table
 moves no files and never meets a folder that an earlier session left behind.  The new version is
-complete before the old name is given up, and gets its name back if the swap fails.  Replaced versions
-leave the catalog; their folders stay until the owner's retention rules remove them.
+complete before the old name is given up, and gets its name back if the swap fails.
+
+A replaced version stays readable while two newer ones replace it, for readers that started on it and for
+comparisons.  After that its folder takes the next version, so a table that one process reloads again and
+again keeps a bounded number of folders.  Folders of other processes are never touched; those that no
+catalog names any more are left to the owner's retention rules.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict, deque
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Replaced versions of a table that stay readable.
+KEPT_VERSIONS = 2
+
+#: Folders that this process wrote, by table, oldest version first; the last one is the current version.
+_written: dict[str, deque[str]] = defaultdict(deque)
+
 
 def quote(name: str) -> str:
     """Back-quoted multi-part identifier: 'ns.t' -> '`ns`.`t`'."""
@@ -35,8 +46,14 @@ def read_table(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     return spark.table(quote(qualified(namespace, name)))
 
 
-def replace_table(df: DataFrame, table: str) -> None:
-    """Store `df` as `table` ('namespace.name'), replacing rows and schema.
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds the current version of a table."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote(table)}")
+    return described.where("col_name = 'Location'").first()["data_type"]
+
+
+def replace_table(df: DataFrame, table: str, partition_by: str | None = None) -> None:
+    """Store `df` as `table` ('namespace.name'), replacing rows, schema and partitions.
 
     The old table stays readable until the new one is fully written, and if the swap fails.
     """
@@ -44,11 +61,15 @@ def replace_table(df: DataFrame, table: str) -> None:
     namespace, name = table.rsplit(".", 1)
     tag = uuid.uuid4().hex[:12]
     staged = qualified(namespace, f"{name}__new_{tag}")
+    root = f"{spark.catalog.getDatabase(quote(namespace)).locationUri.rstrip('/')}/{name}"
+    versions = _written[root]
+    folder = versions.popleft() if len(versions) > KEPT_VERSIONS + 1 else f"{root}-{tag}"
     try:
-        folder = spark.catalog.getDatabase(quote(namespace)).locationUri.rstrip("/")
-        df.write.format("parquet").option("path", f"{folder}/{name}-{tag}").saveAsTable(quote(staged))
+        writer = df.write.format("parquet").mode("overwrite").option("path", folder)
+        (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(quote(staged))
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {quote(staged)}")
+        versions.appendleft(folder)
         raise
     retired = None
     if spark.catalog.tableExists(table):
@@ -60,7 +81,9 @@ def replace_table(df: DataFrame, table: str) -> None:
         if retired:
             spark.sql(f"ALTER TABLE {quote(retired)} RENAME TO {quote(table)}")
         spark.sql(f"DROP TABLE IF EXISTS {quote(staged)}")
+        versions.appendleft(folder)
         raise
+    versions.append(folder)
     if retired:
         spark.sql(f"DROP TABLE IF EXISTS {quote(retired)}")
 

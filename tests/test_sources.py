@@ -8,6 +8,7 @@ import pytest
 from starmart.session import work_path
 from pyspark.sql import functions as F
 
+from starmart import queries as q
 from starmart.jobs.staging import load_table
 from starmart.operators.relational import rename_all
 from starmart.sources.files import cast_by_name, read_csv, read_csv_text, read_parts, write_parquet
@@ -143,3 +144,36 @@ def test_failed_swap_gives_the_old_table_its_name_back(spark, monkeypatch):
     assert spark.table("swap_test.t").count() == 3
     replace_table(spark.range(5), "swap_test.t")
     assert spark.table("swap_test.t").count() == 5
+
+
+def test_many_reloads_keep_few_folders_and_the_last_versions(spark, tmp_path):
+    ns = f"reload_{tmp_path.name}"
+    ensure_namespace(spark, ns, f"{tmp_path}/{ns}")
+    readers = []
+    for day in range(10):
+        replace_table(spark.range(day + 1), f"{ns}.t")
+        readers.append(read_table(spark, ns, "t"))
+        assert [r.count() for r in readers[-3:]] == [d + 1 for d in range(max(0, day - 2), day + 1)]
+    assert len(os.listdir(f"{tmp_path}/{ns}")) <= 4
+    foreign = f"{tmp_path}/{ns}/t-of-another-process"
+    spark.range(3).write.parquet(foreign)
+    for _ in range(5):
+        replace_table(spark.range(2), f"{ns}.t")
+    assert spark.read.parquet(foreign).count() == 3
+
+
+def test_compare_rows_counts_copies_and_nulls(spark):
+    from starmart.jobs.daily import compare_rows
+
+    before = spark.createDataFrame([(1, None), (1, None), (2, "b"), (None, None)], "a int, b string")
+    after = spark.createDataFrame([("b", 2), ("c", 3), (None, 1), (None, None)], "b string, a int")
+    assert tuple(compare_rows(before, after).first()) == (4, 4, 1, 1, 3)
+    assert tuple(compare_rows(before.limit(0), after.limit(0)).first()) == (0, 0, 0, 0, 0)
+
+
+def test_reports_leave_the_warehouse_as_it_is(spark, small, odd):
+    stored = q.dim_airport(spark, odd)
+    wanted = stored.count()
+    for report in (q.airport_elevation_by_state, q.arrivals_vs_airports_by_state, q.star_join, q.weekday_arrival_pattern):
+        report(spark, small).count()
+    assert read_table(spark, "warehouse", "D_AIRPORT").count() == stored.count() == wanted
