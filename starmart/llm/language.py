@@ -225,7 +225,8 @@ def train_tagger(docs: DataFrame, most: int = MOST_DOCUMENTS) -> Tagger:
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     share = F.lit(most / max(1, counts.count())) / F.col("n")
     spread = F.pmod(F.xxhash64("doc_id", "lang"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.select("doc_id", "text", "lang").join(counts, "lang").where(spread < share).select("text", "lang")
+    # A tagger holds a column of weights for each language, so a table with a row for each is small.
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(counts), "lang").where(spread < share).select("text", "lang")
     made = add_columns(sample, ["text"], "stretches string", lambda: lambda texts: [_stretches(texts)])
     rows = made.select("lang", F.explode(F.split("stretches", "\n")).alias("line")).where("line != ''").toPandas()
     rows = rows.sort_values(["lang", "line"]).sample(frac=1, random_state=3)
