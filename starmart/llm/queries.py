@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm import bpe, chat, contamination, credentials, jaccard, language, licenses, lm, quality, rules, toxicity
 from starmart.llm.labelled import fold, labelled_sample
+from starmart.llm.membership import rows_with_keys
 from starmart.session import cut_lineage
 
 #: Folds of five, the first of which is held out of training.
@@ -122,7 +123,7 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     Trusted text is that of all documents labelled as good.
     """
     docs = _texts(spark, sf_dir)
-    good = docs.join(_table(spark, sf_dir, "labels").where("quality = 1"), "doc_id", "left_semi")
+    good = rows_with_keys(docs, _table(spark, sf_dir, "labels").where("quality = 1"), "doc_id")
     ratios = rules.log_ratios(rules.count_ngrams(good), rules.count_ngrams(docs))
     return rules.apply_rules(docs, ratios).drop("text")
 
