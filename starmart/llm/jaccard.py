@@ -27,9 +27,9 @@ _PIVOTS = 16
 _SMALL = 256
 _BLOCK = 64
 #: Sets and shingles that one task compares; the points of a larger region are dealt to pairs of tiles.
-TILE_SETS = 4_096
-TILE_SHINGLES = 2_000_000
-_FLUSH = 2_000_000
+TILE_SETS = 2_048
+TILE_SHINGLES = 500_000
+_FLUSH = 1_000_000
 
 
 class Region:
