@@ -27,8 +27,8 @@ _PIVOTS = 16
 _SMALL = 256
 _BLOCK = 64
 #: Sets and shingles that one task compares; the points of a larger region are dealt to pairs of tiles.
-TILE_SETS = 2_048
-TILE_SHINGLES = 500_000
+TILE_SETS = 4_096
+TILE_SHINGLES = 2_000_000
 _FLUSH = 1_000_000
 
 
@@ -38,19 +38,17 @@ class Region:
     def __init__(self, hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT):
         self.percent = percent
         self.sizes = np.diff(starts)
-        rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        first = np.concatenate([[True], ~same])
-        shared = np.zeros(len(order), bool)
-        shared[:-1][same] = True
-        shared[1:][same] = True
-        columns = np.empty(len(order), np.int64)
-        columns[order] = np.cumsum(first) - 1
+        order = np.argsort(hashes).astype(np.int32)
+        ordered = hashes[order]
+        first = np.ones(len(order), bool)
+        first[1:] = ordered[1:] != ordered[:-1]
+        del ordered
+        columns = np.empty(len(order), np.int32)
+        columns[order] = np.cumsum(first, dtype=np.int32) - 1
         keep = np.zeros(len(order), bool)
-        keep[order] = shared
+        keep[order] = ~(first & np.append(first[1:], True))
         self.columns, self.n_columns = columns[keep], int(first.sum())
-        self.starts = np.searchsorted(rows[keep], np.arange(len(self.sizes) + 1))
+        self.starts = np.concatenate([[0], np.cumsum(keep)])[starts]
         self.labels = np.arange(len(self.sizes))
 
     def _entries(self, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,9 +174,15 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _joined(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Each set of a region, or of two of its tiles, with one set it is connected to."""
-    hashes, starts = shingle_sets(table.column("text").combine_chunks(), words)
     keys = table.column("point").to_numpy()
-    labels = Region(hashes, starts, percent).join()
+    sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for batch in table.select(["text"]).to_batches():
+        for part in slices(batch, "text"):
+            hashes, starts = shingle_sets(part.column("text"), words)
+            sets.append(hashes)
+            sizes.append(np.diff(starts))
+    del table
+    labels = Region(np.concatenate(sets), np.cumsum(np.concatenate(sizes)), percent).join()
     return pa.table({"point": keys, "peer": keys[labels]})
 
 
