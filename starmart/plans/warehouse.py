@@ -48,13 +48,6 @@ CITY_ATTRIBUTES = (
     ("AverageHouseholdSize", "AVERAGE_HOUSEHOLD_SIZE"),
 )
 
-FACT_COLUMNS = (
-    "CICID", "YEAR", "MONTH", "COUNTRY_OF_ORIGIN", "PORT_NAME", "ARRIVAL_DATE",
-    "ARRIVAL_MODE", "DESTINATION_STATE_ID", "DESTINATION_STATE", "DEPARTURE_DATE", "AGE",
-    "VISA_CATEGORY", "MATCH_FLAG", "BIRTH_YEAR", "GENDER", "INS_NUMBER", "AIRLINE",
-    "ADMISSION_NUMBER", "FLIGHT_NUMBER", "VISA_TYPE",
-)
-
 US_COUNTRY = "United States"
 US_ISO = "US"
 CLOSED_TYPE = "closed"
