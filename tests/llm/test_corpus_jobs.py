@@ -131,6 +131,14 @@ def test_held_out_accuracy(spark, medium, job, label):
     assert held.score.between(0, 1).all()
 
 
+def test_stages_keep_the_documents_own_columns(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet").selectExpr("*", "7.0 AS score", "'mine' AS matches", "3 AS N_Words")
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_contaminated):
+        kept = stage(spark, docs, small)
+        assert kept.schema.names == docs.schema.names
+        assert 0 < kept.count() < docs.count() and kept.exceptAll(docs).count() == 0
+
+
 def test_pipeline_keeps_clean_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     kept = corpus_pipeline.run(spark, odd)
