@@ -1,8 +1,9 @@
 """Join documents whose word-shingle sets have at least a given Jaccard similarity.
 
 The Jaccard distance is a metric, and the join works on regions around pivots.  Equal sets are one
-point.  Points that share a signature (see `shingles`) go to the region of the smallest of them, and
-regions that share a point are one, so no similar pair is ever parted.  Within a region further
+point.  Similar points have sizes in one band or in two neighbouring ones, so each point has a place in its
+own band and in the one below.  Places of a band that share a signature (see `shingles`) go to the region of
+the smallest of them, and regions that share a place are one, so no similar pair is ever parted.  Within a region further
 pivots make Voronoi cells: a point goes to its nearest pivot's cell, and by the triangle inequality
 also to each cell that can hold a point similar to it.  Cells are joined in the same way, and
 compared in full once cutting them no longer saves work.
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import add_columns, slices
-from starmart.llm.shingles import PERCENT, SHINGLE, set_keys, shingle_sets, signatures
+from starmart.llm.membership import rows_with_keys
+from starmart.llm.shingles import PERCENT, SHINGLE, set_keys, shingle_sets, signatures, size_bands
 from starmart.llm.words import mix
 from starmart.operators.graph import connected_components
 from starmart.session import cut_lineage
@@ -117,6 +119,11 @@ class Region:
         return cells
 
 
+def _places(points: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """One number for each point in a band of set sizes."""
+    return mix(points.view(np.uint64) + mix(bands.astype(np.uint64))).view(np.int64)
+
+
 def _emit(*columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["spot", "point", "peer"][-len(columns) :])
 
@@ -134,9 +141,9 @@ def _to_smallest(signature: np.ndarray, points: np.ndarray) -> tuple[np.ndarray,
 
 
 def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """One row per signature with its smallest point, and one per link of another point to that one.
+    """One row per signature with its smallest place, and one per link of another place to that one.
 
-    A signature thus leaves a task once however many points share it; links are dealt by their point.
+    A signature thus leaves a task once however many places share it; links are dealt by their place.
     """
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
@@ -152,8 +159,8 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
     for batch in batches:
         for part in slices(batch, "text"):
             hashes, starts = shingle_sets(part.column("text"), words)
-            signature, rows = signatures(hashes, starts, percent)
-            held.append((signature, set_keys(hashes, starts)[rows]))
+            signature, rows, bands = signatures(hashes, starts, percent)
+            held.append((signature, _places(set_keys(hashes, starts)[rows], bands)))
             if sum(len(s) for s, _ in held) >= _FLUSH:
                 yield flush()
     if held:
@@ -161,7 +168,7 @@ def _signed(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iter
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links of the points that share a signature to the smallest of them, from all tasks' rows."""
+    """Links of the places that share a signature to the smallest of them, from all tasks' rows."""
     rows = [[c.to_numpy() for c in batch.columns] for batch in batches]
     if rows:
         spot, points, peers = (np.concatenate(c) for c in zip(*rows))
@@ -174,16 +181,17 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _joined(table: pa.Table, words: int, percent: int) -> pa.Table:
     """Each set of a region, or of two of its tiles, with one set it is connected to."""
-    keys = table.column("point").to_numpy()
-    sets, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    keys, sets, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for batch in table.select(["text"]).to_batches():
         for part in slices(batch, "text"):
             hashes, starts = shingle_sets(part.column("text"), words)
+            keys.append(set_keys(hashes, starts))
             sets.append(hashes)
             sizes.append(np.diff(starts))
     del table
     labels = Region(np.concatenate(sets), np.cumsum(np.concatenate(sizes)), percent).join()
-    return pa.table({"point": keys, "peer": keys[labels]})
+    points = np.concatenate(keys)
+    return pa.table({"point": points, "peer": points[labels]})
 
 
 def join_similar(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -198,9 +206,11 @@ def join_similar(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT)
 
     def keys(texts):
         hashes, starts = shingle_sets(texts, words)
-        return [np.diff(starts), set_keys(hashes, starts)]
+        points, bands = set_keys(hashes, starts), size_bands(np.diff(starts), percent)
+        return [np.diff(starts), points, _places(points, bands), _places(points, bands - 1)]
 
-    points = cut_lineage(add_columns(docs, ["text"], "n_shingles long, point long", lambda: keys).drop("text"))
+    schema = "n_shingles long, point long, own long, below long"
+    points = cut_lineage(add_columns(docs, ["text"], schema, lambda: keys).drop("text"))
     links = (
         docs.select("text")
         .mapInArrow(lambda batches: _signed(batches, words, percent), "spot long, point long, peer long")
@@ -210,22 +220,27 @@ def join_similar(docs: DataFrame, words: int = SHINGLE, percent: int = PERCENT)
     )
     links = cut_lineage(links.distinct())
     ends = links.select(F.col("src").alias("node")).union(links.select("dst"))
-    regions = connected_components(ends, links).select(F.col("node").alias("point"), F.col("label").alias("region"))
-    one = points.groupBy("point").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    members = cut_lineage(one.join(regions, "point"))
-    size = members.groupBy("region").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"))
+    regions = connected_components(ends, links).select(F.col("node").alias("place"), F.col("label").alias("region"))
+    one = points.groupBy("point", "own", "below").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    home = F.struct(F.col("own").alias("place"), F.lit(True).alias("home"))
+    places = F.explode(F.array(home, F.struct(F.col("below").alias("place"), F.lit(False).alias("home"))))
+    members = one.select("doc_id", "point", "n", places.alias("at")).select("doc_id", "point", "n", "at.*")
+    members = cut_lineage(members.join(regions, "place"))
+    # Sets that all come from the band above meet there.
+    size = members.groupBy("region").agg(F.count("*").alias("sets"), F.sum("n").alias("shingles"), F.max("home").alias("home"))
     tiles = F.greatest(F.ceil(F.col("sets") / TILE_SETS), F.ceil(F.col("shingles") / TILE_SHINGLES))
-    size = cut_lineage(size.select("region", tiles.alias("tiles")))
+    size = cut_lineage(size.where("home").select("region", tiles.alias("tiles")))
     own = F.pmod(F.xxhash64("point"), F.col("tiles"))
-    dealt = (
+    dealt = cut_lineage(
         members.join(size, "region")
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-        .select("doc_id", "point", "region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("doc_id", "region", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
     pairs = (
-        docs.dropDuplicates(["doc_id"])
-        .join(dealt, "doc_id")
+        rows_with_keys(docs, dealt, "doc_id")
+        .distinct()
+        .join(dealt.hint("merge"), "doc_id")
         .groupBy("region", "low", "high")
         .applyInArrow(lambda table: _joined(table, words, percent), "point long, peer long")
         .select(F.col("point").alias("src"), F.col("peer").alias("dst"))

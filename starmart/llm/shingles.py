@@ -80,12 +80,19 @@ def set_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(total[starts[1:]] - total[starts[:-1]]).view(np.int64)
 
 
-def signatures(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
-    """Signature and row for every non-empty part of every set, in its own band and the one below."""
+def size_bands(sizes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The band of each set size, -1 for empty sets."""
+    return np.searchsorted(_bands(percent), sizes, side="right") - 1
+
+
+def signatures(
+    hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signature, row and band for every non-empty part of every set, in its own band and the one below."""
     sizes = np.diff(starts)
     bands = _bands(percent)
-    own = np.searchsorted(bands, sizes, side="right") - 1
-    found: list[tuple[np.ndarray, np.ndarray]] = []
+    own = size_bands(sizes, percent)
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for lower in (0, 1):
         band = own - lower
         apart = (bands[np.maximum(band, 0) + 1] - 1) * (100 - percent) // percent
@@ -106,10 +113,11 @@ def signatures(hashes: np.ndarray, starts: np.ndarray, percent: int = PERCENT) -
             full = np.flatnonzero(np.bincount(slot, minlength=len(content)))
             owner = np.repeat(np.arange(len(left)), parts)[full]
             label = (full - base[owner]).astype(np.uint64) + (band[left][owner].astype(np.uint64) << np.uint64(40)) + np.uint64(cut << 56)
-            found.append((mix(content[full] + mix(label)), left[owner]))
+            found.append((mix(content[full] + mix(label)), left[owner], band[left][owner]))
             empty = parts - np.bincount(owner, minlength=len(left))
             left = left[empty > spare]
             cut += 1
     if not found:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate([s for s, _ in found]), np.concatenate([r for _, r in found])
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    signature, rows, band = (np.concatenate(c) for c in zip(*found))
+    return signature, rows, band
