@@ -12,13 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import arrivals as ar
+from starmart.plans import completion
 from starmart.plans import history
+from starmart.plans import joinable
 from starmart.plans import places as pl
 from starmart.plans import models
 from starmart.plans import quality as dq
 from starmart.plans import records as rec
+from starmart.plans import release
 from starmart.plans import stays
 from starmart.plans import steps
+from starmart.plans import survival
 from starmart.jobs.monthly import merge_supplements
 from starmart.jobs.staging import load_table
 from starmart.plans import warehouse as wh
@@ -220,6 +224,14 @@ def visitor_nights_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return stays.visitor_nights_by_state(arrivals_fact(spark, source_dir))
 
 
+def stay_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    return survival.stay_survival_curve(arrivals_fact(spark, source_dir))
+
+
+def anonymous_arrivals_release(spark: SparkSession, source_dir: str) -> DataFrame:
+    return release.anonymous_arrivals_release(arrivals_fact(spark, source_dir))
+
+
 def arrivals_vs_airports_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return ar.arrivals_vs_airports_by_state(arrivals_fact(spark, source_dir), _open_airports(spark, source_dir))
 
@@ -337,6 +349,10 @@ def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return dq.column_profile({name: _read(spark, source_dir, name) for name in SOURCE_TABLES})
 
 
+def joinable_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return joinable.joinable_columns({name: _read(spark, source_dir, name) for name in SOURCE_TABLES})
+
+
 def fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return dq.fact_reconciliation(
         _read(spark, source_dir, ARRIVAL_RECORDS),
@@ -400,10 +416,19 @@ def traveler_record_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return rec.traveler_record_links(_read(spark, source_dir, ARRIVAL_RECORDS))
 
 
+def _all_filings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of the monthly files and of their supplements."""
+    return _read(spark, source_dir, ARRIVAL_RECORDS).unionByName(_read(spark, source_dir, ARRIVAL_SUPPLEMENTS))
+
+
 def arrival_record_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Periods of every record id over the monthly files and their supplements."""
-    files = _read(spark, source_dir, ARRIVAL_RECORDS).unionByName(_read(spark, source_dir, ARRIVAL_SUPPLEMENTS))
-    return history.arrival_record_history(files)
+    return history.arrival_record_history(_all_filings(spark, source_dir))
+
+
+def arrivals_completion_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Arrivals still to be filed, from the monthly files and their supplements."""
+    return completion.arrivals_completion_estimate(_all_filings(spark, source_dir))
 
 
 def stratified_record_sample(spark: SparkSession, source_dir: str) -> DataFrame:
