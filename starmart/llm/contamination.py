@@ -59,6 +59,23 @@ def _bound(order: np.ndarray, text: np.ndarray, queries: np.ndarray, at: np.ndar
     return low
 
 
+def _sorted_suffixes(text: np.ndarray, where: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Places `where` of all words in the order of what follows them; `left` words remain in each one's item.
+
+    Suffixes are ranked by their first word, then by two, four and so on, from the ranks before.
+    """
+    rank, end, known = text, where + left, 1
+    while known < left.max(initial=0):
+        first, second = rank[where], rank[np.minimum(where + known, end)]
+        order = np.lexsort([second, first])
+        new = np.ones(len(order), np.int64)
+        new[1:] = (first[order[1:]] != first[order[:-1]]) | (second[order[1:]] != second[order[:-1]])
+        rank = np.zeros_like(text)
+        rank[where[order]] = np.cumsum(new)
+        known = 2 * known if not new.all() else len(text)
+    return where[np.argsort(rank[where], kind="stable")]
+
+
 class Items:
     """Benchmark items as word ids, their sorted suffixes, and their distinct windows."""
 
@@ -80,10 +97,7 @@ class Items:
         self.windows, self.sizes = starts[chosen], size[chosen]
         by_group = np.argsort(group.ravel(), kind="stable")
         self.owners = np.split(owner[by_group], np.cumsum(np.bincount(group.ravel()))[:-1]) if len(starts) else []
-        suffixes = where.tolist()
-        text = self.text.tolist()
-        ends = {int(p): int(p + n) for p, n in zip(where, left)}
-        self.order = np.array(sorted(suffixes, key=lambda p: text[p : ends[p]]), np.int64)
+        self.order = _sorted_suffixes(self.text, where, left)
 
     def longest(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Words that the suffix at each place has in common with the item suffix most like it."""
