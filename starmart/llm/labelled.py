@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import add_columns
-from starmart.llm.words import ngrams, split_words
+from starmart.llm.shingles import shingle_sets
+from starmart.llm.words import mix
 
 #: Labelled documents that a model is fitted on, at most.
 MOST_LABELLED = 6_000
@@ -35,15 +36,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int =
     return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "label")
 
 
-def _least_shingle(texts: pa.Array) -> list[np.ndarray]:
-    """The smallest hash of four words in a row of each text, the same for most near copies; else 0."""
-    hashes, rows = ngrams(split_words(texts), 4)
-    least = np.full(len(texts), np.uint64(0xFFFFFFFFFFFFFFFF))
-    np.minimum.at(least, rows, hashes)
-    return [(least + np.uint64(1)).view(np.int64)]
+def _origin(texts: pa.Array) -> list[np.ndarray]:
+    """A hash of each text's two smallest shingles of four words, the same for most near copies.
+
+    A shorter text goes by all its words, and texts without words by 0.
+    """
+    hashes, starts = shingle_sets(texts, 4)
+    first, size = starts[:-1], np.diff(starts)
+    least = np.zeros((2, len(texts)), np.uint64)
+    for k in range(2):
+        least[k, size > k] = hashes[first[size > k] + k]
+    return [np.where(size > 0, mix(least[0] + mix(least[1])), np.uint64(0)).view(np.int64)]
 
 
 def without_copies(sample: DataFrame) -> DataFrame:
     """One `text` and `label` of each group of near copies, so that words of one text don't count as many."""
-    marked = add_columns(sample, ["text"], "origin long", lambda: _least_shingle)
+    marked = add_columns(sample, ["text"], "origin long", lambda: _origin)
     return marked.groupBy("origin").agg(F.min_by(F.struct("text", "label"), F.struct("text", "label")).alias("one")).select("one.*")

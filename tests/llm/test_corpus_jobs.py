@@ -10,6 +10,7 @@ import pytest
 import corpus_pipeline
 from starmart.llm import jaccard, lm, queries, rules
 from starmart.llm.jaccard import Region
+from starmart.llm.labelled import without_copies
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -144,3 +145,12 @@ def test_pipeline_keeps_clean_documents(spark, odd):
     kept = corpus_pipeline.run(spark, odd)
     assert kept.columns == [*docs.columns, "token_ids"]
     assert 0.7 * docs.count() < kept.count() < docs.count()
+
+
+def test_short_labelled_texts_count_each(spark):
+    long = "one two three four five six seven"
+    rows = [("bad", 1), ("very bad", 1), ("Very  bad", 1), ("good", 0), (long, 0), (long, 0), (long + " else", 1)]
+    kept = without_copies(spark.createDataFrame(rows, "text string, label int")).collect()
+    short = sorted(" ".join(r.text.lower().split()) for r in kept if len(r.text.split()) < 4)
+    assert short == ["bad", "good", "very bad"]
+    assert sum(r.text == long for r in kept) <= 1 <= sum(r.text.startswith(long) for r in kept) <= 2
