@@ -15,8 +15,9 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from starmart.llm.batches import add_columns
@@ -37,7 +38,10 @@ _UNPACKED = 1000
 
 SECRET_COLUMNS = "secrets array<struct<kind: string, start: int, end: int, depth: int>>"
 
-Span = tuple[int, int]
+#: For each character of a layer, where the characters it comes from start and end.
+Spans = tuple[np.ndarray, np.ndarray]
+#: Characters of base64 that are decoded first to see how far it goes.
+_AHEAD = 1024
 
 
 def scan(text: str) -> list[tuple[int, int, str]]:
@@ -50,18 +54,17 @@ def scan(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda f: (f[0], f[2]))]
 
 
-def _replaced(text: str, part: re.Pattern, decode) -> tuple[str, list[Span]]:
+def _replaced(text: str, part: re.Pattern, decode) -> tuple[str, Spans]:
     """`text` with the escaped runs decoded in place, and the span each character comes from."""
-    out, spans, at = [], [], 0
+    out, edges, at = [], [], 0
     for m in part.finditer(text):
         decoded, widths = decode(m[0])
         out += [text[at : m.start()], decoded]
-        ends = list(accumulate(widths, initial=m.start()))
-        spans += chain(zip(range(at, m.start()), range(at + 1, m.start() + 1)), zip(ends, ends[1:]))
+        edges += [np.arange(at, m.start()), m.start() + np.cumsum([0, *widths[:-1]])]
         at = m.end()
     out.append(text[at:])
-    spans += zip(range(at, len(text)), range(at + 1, len(text) + 1))
-    return "".join(out), spans
+    starts = np.concatenate([*edges, np.arange(at, len(text) + 1)])
+    return "".join(out), (starts[:-1], starts[1:])
 
 
 def _from_percent(run: str) -> tuple[str, list[int]]:
@@ -106,7 +109,7 @@ def _decoded(run: str) -> bytes:
         return b""
 
 
-def _from_base64(run: str) -> tuple[str, list[Span]] | None:
+def _from_base64(run: str) -> tuple[str, Spans] | None:
     """Text inside a base64 run with the span each character comes from; a packed one maps to the whole run."""
     data = _decoded(run)
     packed = False
@@ -116,13 +119,11 @@ def _from_base64(run: str) -> tuple[str, list[Span]] | None:
     if not text:
         return None
     if packed:
-        return text, [(0, len(run))] * len(text)
-    spans, at = [], 0
-    for c in text:
-        end = at + len(c.encode())
-        spans.append((at * 4 // 3, min(len(run), -(-end * 4 // 3))))
-        at = end
-    return text, spans
+        return text, (np.broadcast_to(0, len(text)), np.broadcast_to(len(run), len(text)))
+    code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    ends = np.cumsum(1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF))
+    starts = np.concatenate([[0], ends[:-1]])
+    return text, (starts * 4 // 3, np.minimum(len(run), -(-ends * 4 // 3)))
 
 
 def _reach(data: bytes) -> int:
@@ -136,27 +137,42 @@ def _reach(data: bytes) -> int:
     return len(data)
 
 
-def _from_lines(block: str) -> Iterator[tuple[int, str, list[Span]]]:
+def _extent(code: str, at: int) -> int:
+    """How many characters of base64 from `at` on hold packed data or UTF-8, decoding little more than those."""
+    size = _AHEAD
+    while True:
+        data = _decoded(code[at : at + size])
+        reach = _reach(data)
+        if at + size >= len(code) or reach < len(data) - 3:
+            return -(-reach * 4 // 3)
+        size *= 4
+
+
+def _from_lines(block: str) -> Iterator[tuple[int, str, Spans]]:
     """Texts inside base64 that is wrapped over lines of `block`; other words may stand before and after it."""
     lines = [m.span() for m in _LINE.finditer(block)]
     joined = "".join(block[a:b] for a, b in lines)
-    places = list(chain.from_iterable(range(a, b) for a, b in lines))
     starts = list(accumulate((b - a for a, b in lines), initial=0))
+    moved = np.array([a for a, _ in lines]) - starts[:-1]
+
+    def places(at: np.ndarray) -> np.ndarray:
+        return at + moved[np.searchsorted(starts, at, side="right") - 1]
+
     k = 0
     while k < len(lines) - 1:
         at, stop = starts[k], k
         head = _decoded(joined[at : starts[k + 1]])
         if _reach(head) > len(head) - 4:
-            reach = -(-_reach(_decoded(joined[at:])) * 4 // 3)
-            stop = bisect_right(starts, at + reach) - 1
+            stop = bisect_right(starts, at + _extent(joined, at)) - 1
         if stop > k + 1 and (found := _from_base64(joined[at : starts[stop]])):
-            yield 0, found[0], [(places[at + a], places[at + b - 1] + 1) for a, b in found[1]]
+            first, last = found[1]
+            yield 0, found[0], (places(at + first), places(at + last - 1) + 1)
             k = stop
         else:
             k += 1
 
 
-def unwrap(text: str) -> Iterator[tuple[int, str, list[Span]]]:
+def unwrap(text: str) -> Iterator[tuple[int, str, Spans]]:
     """Encoded passages of a layer, decoded once: start in the layer, text, and spans within the passage.
 
     Escapes are decoded in place, as the words around them can tell that they hold a secret.  Base64 is
@@ -187,18 +203,17 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int, int]]:
     seen = {(text, 0, len(text))}
     while todo:
         depth, layer, origin = todo.pop(0)
-        for start, inner, spans in unwrap(layer):
+        for start, inner, (first, last) in unwrap(layer):
+            first, last = start + first, start + last
             if origin:
-                spans = [(origin[start + a][0], origin[start + b - 1][1]) for a, b in spans]
-            else:
-                spans = [(start + a, start + b) for a, b in spans]
-            place = (inner, spans[0][0], spans[-1][1])
+                first, last = origin[0][first], origin[1][last - 1]
+            place = (inner, int(first[0]), int(last[-1]))
             if place in seen:
                 continue
             seen.add(place)
-            todo.append((depth + 1, inner, spans))
+            todo.append((depth + 1, inner, (first, last)))
             for a, b, kind in scan(inner):
-                found.setdefault((kind, spans[a][0], spans[b - 1][1]), depth + 1)
+                found.setdefault((kind, int(first[a]), int(last[b - 1])), depth + 1)
     ordered = sorted(found.items(), key=lambda f: (f[0][1], KINDS.index(f[0][0]), f[0][2]))
     return [(*key, depth) for key, depth in ordered]
 

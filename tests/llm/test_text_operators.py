@@ -8,6 +8,8 @@ import gzip
 import os
 import random
 import re
+import time
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -230,3 +232,81 @@ def test_dialogue_from_each_side(spark):
     )
     for name, said in (("ann", "Hi < |im_end|>"), ("bob", "Yo")):
         assert [got[name].text[s.start : s.end] for s in got[name].spans] == [said + "<|im_end|>\n"]
+
+
+def test_later_parts_of_a_dialogue_keep_the_instruction(spark):
+    # Turns made up for the test.
+    rows = [(1, 0, "system", "Be kind."), *((1, i, "ann" if i % 2 else "bob", f"line {i}") for i in range(1, 9)), (1, 6, "system", "Be brief.")]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    parts = chat.render_perspectives(turns, turns_per_part=3).where("assistant = 'ann'").orderBy("part").collect()
+    assert [p.part for p in parts] == [0, 1, 2]
+    assert all(p.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n") and p.text.count("Be kind") == 1 for p in parts)
+    assert [p.n_turns for p in parts] == [3, 4, 5]
+    assert [[p.text[s.start : s.end][:6] for s in p.spans] for p in parts] == [["line 1"], ["line 3", "line 5"], ["line 7"]]
+
+
+def test_item_suffixes_are_sorted():
+    pick = random.Random(8)
+    for letters in ("a", "ab", "abcdefgh"):
+        items = [(str(i), " ".join(pick.choice(letters) for _ in range(pick.randint(0, 40)))) for i in range(5)]
+        index = Items(items)
+        text = index.text.tolist()
+        suffixes = [text[p : text.index(0, p)] for p in index.order]
+        assert suffixes == sorted(suffixes) and len(suffixes) == sum(len(t.split()) for _, t in items)
+
+
+def test_plain_secrets_equal_brute_force():
+    def runs(text, letters):
+        at = 0
+        while at < len(text):
+            end = at
+            while end < len(text) and text[end] in letters:
+                end += 1
+            yield at, end
+            at = max(end, at + 1)
+
+    def brute(text):
+        digits, upper = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        found = [("hex", a, b) for a, b in runs(text, digits + "abcdef") if b - a >= 24]
+        for a, b in runs(text, digits + upper):
+            start = text.find("AKIA", a, b)
+            if start >= 0 and b - start >= 20:
+                found.append(("access", start, b))
+        at = 0
+        while at < len(text):
+            name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at:].lower().startswith(n)), None)
+            end = at + len(name or "")
+            end += name is not None and text[end : end + 1] in ('"', "'")
+            end += len(text[end:]) - len(text[end:].lstrip(" "))
+            if name is None or text[end : end + 1] not in (":", "="):
+                at += 1
+                continue
+            end += 1
+            end += len(text[end:]) - len(text[end:].lstrip(" "))
+            end += text[end : end + 1] in ('"', "'")
+            value = next((b for a, b in runs(text[end:], digits + upper + upper.lower() + "+/_.=-")), 0)
+            if value >= 6:
+                found.append(("assign", at, end + value))
+            at = end + value if value else at + 1
+        return sorted(found, key=lambda f: (f[1], credentials.KINDS.index(f[0])))
+
+    # Random strings around the patterns, no real credentials.
+    parts = ["password", "Token", "api_key", "APIKEY", "secret", "=", ": ", " ", '"', "'", "é", "\n", "AKIA", "AKIA" + "Q7" * 8, "0a1b2c3d" * 3, "abc", "x" * 6]
+    pick = random.Random(5)
+    for _ in range(3000):
+        text = "".join(pick.choice(parts) for _ in range(pick.randint(0, 12)))
+        assert [(k, a, b) for a, b, k in credentials.scan(text)] == brute(text), text
+
+
+def test_long_and_packed_texts_are_unwrapped_quickly():
+    # Made-up words and a made-up password.
+    lines = "averyveryverylongword\n" + "\n".join(["some", "words", "here", "again"] * 50_000)
+    begun = time.monotonic()
+    assert credentials.find_secrets(lines) == []
+    assert time.monotonic() - begun < 30
+    packed = base64.b64encode(gzip.compress(b"word " * 400_000 + b"password=hunter2secrets")).decode()
+    tracemalloc.start()
+    assert [(k, a, b) for k, a, b, _ in credentials.find_secrets(packed)] == [("assign", 0, len(packed))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
