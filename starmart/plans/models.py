@@ -11,18 +11,42 @@ from pyspark.sql import functions as F
 
 from starmart.functions import days_to_date, parse_mmddyyyy
 
+# What a traveler declares on arrival, as categories.
+DECLARED = ("return_ticket", "exit_mode", "prior_visits", "intended_stay")
 # Categorical arrival-time fields used by the departure-match model.
-MATCH_CATEGORIES = ("i94port", "visatype", "gender", "airline_known", "mode", "visa", "res")
+MATCH_CATEGORIES = ("i94port", "visatype", "gender", "airline_known", "mode", "visa", "res", *DECLARED)
 # Numeric arrival-time fields used by the departure-match model.
 MATCH_NUMBERS = ("age", "arrival_month", "arrival_weekday", "admitted_days")
 
+# Visits from this number on count alike, and so do planned stays from this number of weeks on.
+MOST_VISITS = 10
+MOST_WEEKS = 12
+
 # Records are split by a hash of their id; one bucket in this many is held out for evaluation.
 HOLDOUT_BUCKETS = 5
 
 
-def match_features(records: DataFrame) -> DataFrame:
-    """Arrival-time fields of each record and its label: 1.0 when the departure was matched.
+def declared_answers(declarations: DataFrame) -> DataFrame:
+    """One row per record id: the answers of its latest declaration as categories, NULL where not answered."""
+    latest = declarations.groupBy("cicid").agg(
+        F.max(F.struct("declaration_id", "return_ticket", "exit_mode", "prior_visits", "intended_days")).alias("d")
+    )
+    weeks = F.floor(F.col("d.intended_days") / 7)
+    return latest.select(
+        "cicid",
+        F.upper("d.return_ticket").alias("return_ticket"),
+        F.lower("d.exit_mode").alias("exit_mode"),
+        F.when(F.col("d.prior_visits") < MOST_VISITS, F.col("d.prior_visits").cast("string"))
+        .when(F.col("d.prior_visits").isNotNull(), "many")
+        .alias("prior_visits"),
+        F.when(weeks < MOST_WEEKS, weeks.cast("string")).when(weeks.isNotNull(), "long").alias("intended_stay"),
+    )
+
+
+def match_features(records: DataFrame, declarations: DataFrame) -> DataFrame:
+    """Arrival-time fields of each record, its traveler's declaration, and its label: 1.0 when the departure was matched.
 
+    A record without a declaration, or an answer left out, has the category `?`.
     Only what is known when the traveler arrives is used - never the
     departure date or the departure flags, which would give the answer away.
     """
@@ -32,8 +56,9 @@ def match_features(records: DataFrame) -> DataFrame:
     def text(c: Column) -> Column:
         return F.coalesce(c, F.lit("?"))
 
-    return records.select(
+    return records.join(declared_answers(declarations), "cicid", "left").select(
         "cicid",
+        *(text(F.col(c)).alias(c) for c in DECLARED),
         text(F.col("i94port")).alias("i94port"),
         text(F.col("visatype")).alias("visatype"),
         text(F.col("gender")).alias("gender"),
@@ -84,9 +109,9 @@ def score_matches(model: PipelineModel, features: DataFrame) -> DataFrame:
     )
 
 
-def departure_match_model(records: DataFrame) -> DataFrame:
+def departure_match_model(records: DataFrame, declarations: DataFrame) -> DataFrame:
     """Train on most records and score the held-out ones: id, port, actual, probability, prediction."""
-    features = match_features(records)
+    features = match_features(records, declarations)
     model = train_match_model(features)
     return score_matches(model, features.where(is_holdout()))
 

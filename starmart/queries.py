@@ -33,6 +33,7 @@ from starmart.sources.raw import (
     CITY_DEMOGRAPHICS,
     CITY_TEMPERATURES,
     COUNTRY_CODES,
+    ENTRY_DECLARATIONS,
     PORT_CODES,
     SOURCE_TABLES,
     STATE_CODES,
@@ -457,7 +458,7 @@ def fact_month_upsert_incremental(spark: SparkSession, source_dir: str) -> DataF
 
 
 def departure_match_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.departure_match_model(_read(spark, source_dir, ARRIVAL_RECORDS))
+    return models.departure_match_model(_read(spark, source_dir, ARRIVAL_RECORDS), _read(spark, source_dir, ENTRY_DECLARATIONS))
 
 
 def arrival_volume_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

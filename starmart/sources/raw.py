@@ -15,6 +15,8 @@ STATE_CODES = "state_codes"
 AIRPORTS = "airports"
 ARRIVAL_RECORDS = "i94_records"
 ARRIVAL_SUPPLEMENTS = "i94_supplements"
+# What travelers declared on arrival; not part of the star schema.
+ENTRY_DECLARATIONS = "entry_declarations"
 CITY_TEMPERATURES = "city_temperatures"
 CITY_DEMOGRAPHICS = "city_demographics"
 
@@ -79,6 +81,9 @@ SOURCE_SCHEMAS = {
 
 # Supplementary files hold the same columns.
 SOURCE_SCHEMAS[ARRIVAL_SUPPLEMENTS] = SOURCE_SCHEMAS[ARRIVAL_RECORDS]
+SOURCE_SCHEMAS[ENTRY_DECLARATIONS] = (
+    "declaration_id BIGINT, cicid DOUBLE, return_ticket STRING, exit_mode STRING, prior_visits INT, intended_days INT"
+)
 
 
 def schema_columns(name: str) -> list[tuple[str, str]]:

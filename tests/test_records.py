@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart import queries as q
@@ -212,3 +213,17 @@ def test_match_model_is_no_worse_than_the_majority_class(spark, medium):
     ).collect()[0]
     assert acc >= max(base, 1 - base) - 0.01
     assert scored.where((F.col("match_probability") < 0) | (F.col("match_probability") > 1)).count() == 0
+
+
+def test_match_model_ranks_held_out_records(spark, medium):
+    scored = q.departure_match_model(spark, medium)
+    ranks = scored.select("label", F.percent_rank().over(Window.partitionBy().orderBy("match_probability")).alias("rank"))
+    matched, other = (r["avg(rank)"] for r in ranks.groupBy("label").avg("rank").orderBy(F.desc("label")).collect())
+    assert matched - other + 0.5 > 0.65  # the area under the ROC curve
+
+
+def test_latest_declaration_of_a_record_counts(spark):
+    rows = [(1, 5.0, "y", "air", 3, 20), (2, 5.0, "n", "Sea", 40, None), (3, 6.0, None, None, None, 700)]
+    schema = "declaration_id long, cicid double, return_ticket string, exit_mode string, prior_visits int, intended_days int"
+    got = {r.cicid: tuple(r)[1:] for r in models.declared_answers(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {5.0: ("N", "sea", "many", None), 6.0: (None, None, None, "long")}
