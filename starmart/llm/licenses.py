@@ -17,12 +17,58 @@ from starmart.llm.batches import add_columns
 _VERSION = r",? ?\(?(?:version |v)?(\d+(?:\.\d+)*)?"
 _PUBLISHED = r"(?: as published by the free software foundation)?(?:[;,] either)?"
 
-#: Known licence sentences, in any case, with single spaces and straight quotes; a group is a version.
+_ID = r"[\w+-]+(?:\.[\w+-]+)*"
+
+#: Licences that are known by their names, and their SPDX identifiers without version.
+NAMES = {
+    "academic free": "AFL",
+    "apple public source": "APSL",
+    "artistic": "Artistic",
+    "blue oak model": "BlueOak",
+    "boost software": "BSL",
+    "business source": "BUSL",
+    "common development and distribution": "CDDL",
+    "common public": "CPL",
+    "common public attribution": "CPAL",
+    "eclipse public": "EPL",
+    "educational community": "ECL",
+    "elastic": "Elastic",
+    "european union public": "EUPL",
+    "gnu free documentation": "GFDL",
+    "ibm public": "IPL",
+    "isc": "ISC",
+    "latex project public": "LPPL",
+    "microsoft public": "MS-PL",
+    "microsoft reciprocal": "MS-RL",
+    "open database": "ODbL",
+    "open software": "OSL",
+    "openldap public": "OLDAP",
+    "openssl": "OpenSSL",
+    "php": "PHP",
+    "postgresql": "PostgreSQL",
+    "python software foundation": "PSF",
+    "q public": "QPL",
+    "ruby": "Ruby",
+    "server side public": "SSPL",
+    "sil open font": "OFL",
+    "sleepycat": "Sleepycat",
+    "universal permissive": "UPL",
+    "w3c software": "W3C",
+    "x11": "X11",
+    "zlib": "Zlib",
+    "zope public": "ZPL",
+}
+#: Names of one word only count where something is put under that licence.
+_LONG = "|".join(n for n in NAMES if " " in n)
+_SHORT = "|".join(n for n in NAMES if " " not in n)
+
+#: Known licence sentences, with single spaces and straight quotes, in any case and spelling; a group is a version.
 SENTENCES = {
-    "spdx": r"spdx-license-identifier: ([\w+-]+(?:\.[\w+-]+)*)",
+    "spdx": rf"spdx-license-identifier: ((?:\( ?)*{_ID}(?:(?: ?\))* (?-i:AND|OR|WITH) (?:\( ?)*{_ID})*)",
+    "named": rf"\b(?:({_LONG})|under the (?:terms of the )?({_SHORT})) license" + _VERSION,
     "apache-notice": r"licensed under the apache license" + _VERSION,
     "apache-copy": r"you may obtain a copy of the license at",
-    "mit-notice": r"(?:released|licensed|distributed) under the (?:terms of the )?mit license()",
+    "mit-notice": r"\bmit license()",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy()",
     "mit-keep": r"the above copyright notice and this permission notice shall be included()",
     "isc-grant": r"permission to use, copy, modify, and/or distribute this software for any purpose()",
@@ -41,6 +87,7 @@ SENTENCES = {
 #: Ordered rules: licence name, and the sentences that state it.
 RULES = (
     ("{0}", ("spdx",)),
+    ("{0}", ("named",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-keep")),
@@ -56,23 +103,36 @@ RULES = (
     ("public-domain", ("public-domain",)),
 )
 
-_KNOWN = {name: re.compile(pattern, re.I) for name, pattern in SENTENCES.items()}
+_KNOWN = {name: re.compile(pattern.replace("license", "licen[sc]e"), re.I) for name, pattern in SENTENCES.items()}
 _HINT = re.compile(r"licen[sc]e|permission|redistribution|public domain", re.I)
 #: A notice also ends with its line if the next one starts with a number, which is no version then.
-_SENTENCE = re.compile(r"(?<=[.!?])\s+|\n\s*\n|(?<=license)[ \t\r]*\n(?=[ \t]*\d)", re.I)
+_SENTENCE = re.compile(r"(?<=[.!?])\s+|\n\s*\n|(?<=licen[sc]e)[ \t\r]*\n(?=[ \t]*\d)", re.I)
 _COMMENT = re.compile(r"^[ \t]*(?://+|#+|\*+|/\*+|--)[ \t]?", re.M)
 
 LICENSE_COLUMNS = "licenses array<string>, license_sentences array<string>"
 
 
+def _versions(name: str, match: re.Match) -> list[str]:
+    """What a sentence says besides its identifier: a version, or the licences that it names."""
+    said = [g for g in match.groups() if g]
+    if name == "spdx":
+        return re.split(" AND | OR ", " ".join(re.sub("[()]", " ", said[0]).split()))
+    if name == "named":
+        said[0] = NAMES[said[0].lower()]
+    return ["-".join(said)]
+
+
 def sentences(text: str) -> list[tuple[str, str]]:
-    """Identifier and version of every known licence sentence, in order of the text."""
+    """Identifier and version of every known licence sentence, in order of the text.
+
+    An SPDX expression counts once for each of its licences; an exception stays with its licence.
+    """
     found = []
     for sentence in _SENTENCE.split(_COMMENT.sub("", text)):
         if _HINT.search(sentence):
             plain = " ".join(sentence.replace("’", "'").split())
             known = [(m.start(), name, m) for name, pattern in _KNOWN.items() for m in pattern.finditer(plain)]
-            found += [(name, "-".join(g for g in m.groups() if g)) for _, name, m in sorted(known, key=lambda k: k[0])]
+            found += [(name, v) for _, name, m in sorted(known, key=lambda k: k[0]) for v in _versions(name, m)]
     return found
 
 
@@ -97,7 +157,8 @@ def match_rules(found: list[tuple[str, str]]) -> list[str]:
             left = [s for i, s in enumerate(left) if i not in places]
     versioned = {name for name, version in names if version}
     named = [n.format(v) if v else n.replace("-{0}", "") for n, v in names if v or n not in versioned]
-    return list(dict.fromkeys(named))
+    bare = {n for n in NAMES.values() if any(other.startswith(n + "-") for other in named)}
+    return [n for n in dict.fromkeys(named) if n not in bare]
 
 
 def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -310,3 +310,22 @@ def test_long_and_packed_texts_are_unwrapped_quickly():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100 << 20
+
+
+def test_licence_expressions_and_names():
+    def named(text):
+        return licenses.match_rules(licenses.sentences(text))
+
+    line = "# SPDX-License-Identifier: "
+    assert named(line + "MIT OR Apache-2.0\nand more") == ["MIT", "Apache-2.0"]
+    assert named(line + "(MIT OR Apache-2.0) AND BSD-3-Clause") == ["MIT", "Apache-2.0", "BSD-3-Clause"]
+    assert named(line + "GPL-2.0-only WITH Classpath-exception-2.0") == ["GPL-2.0-only WITH Classpath-exception-2.0"]
+    assert named(line + "MIT\nor something else") == ["MIT"]
+    assert named("Distributed under the Boost Software License, Version 1.0.") == ["BSL-1.0"]
+    assert named("Boost Software License 1.0. See the Boost Software License for details.") == ["BSL-1.0"]
+    assert named("MIT licence") == named("licenced under the MIT Licence") == ["MIT"]
+    assert named("Put under the Zlib license.") == ["Zlib"]
+    for name, short in licenses.NAMES.items():
+        assert named(f"It is released under the {name.title()} License 2.0") == [f"{short}-2.0"]
+        assert named(f"The {name} licensing office.") == []
+    assert named("An artistic license was taken with the facts. Summit licenses are sold here.") == []
