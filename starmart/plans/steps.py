@@ -139,7 +139,7 @@ def decode_or_null(records: DataFrame) -> DataFrame:
 
 
 def decode_string(records: DataFrame) -> DataFrame:
-    return records.select("cicid", "gender", gender("gender").alias("GENDER"))
+    return records.select("cicid", F.col("gender").alias("gender_code"), gender("gender").alias("GENDER"))
 
 
 def value_if(demographics: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ SELECT cicid, i94visa, CASE WHEN i94visa = 1 THEN 'Business' WHEN i94visa = 2 TH
                             WHEN i94visa = 3 THEN 'Student' END AS VISA_CATEGORY FROM i94_records
 """
 DECODE_STRING_SQL = """
-SELECT cicid, gender, CASE WHEN gender = 'F' THEN 'FEMALE' WHEN gender = 'M' THEN 'MALE' ELSE 'UNKNOWN' END AS GENDER
+SELECT cicid, gender AS gender_code, CASE WHEN gender = 'F' THEN 'FEMALE' WHEN gender = 'M' THEN 'MALE' ELSE 'UNKNOWN' END AS GENDER
 FROM i94_records
 """
 VALUE_IF_SQL = "SELECT City, Race, CASE WHEN Race = 'White' THEN \"Count\" END AS white_count FROM city_demographics"

@@ -57,3 +57,10 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert fits_broadcast_all([small, wide], max_rows=1000, max_bytes=100_000) == [True, False]
     assert not fits_broadcast(small, max_rows=99)
     assert fits_broadcast(spark.range(0), max_rows=10)
+
+
+def test_decoded_genders_can_be_stored(spark, small, tmp_path):
+    """Column names that differ in case only can't stand in one file."""
+    q.decode_string(spark, small).write.parquet(str(tmp_path / "genders"))
+    stored = spark.read.parquet(str(tmp_path / "genders"))
+    assert {r.GENDER for r in stored.where("gender_code = 'F'").collect()} == {"FEMALE"}
