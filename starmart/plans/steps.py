@@ -22,6 +22,7 @@ from starmart.functions import (
 )
 from starmart.jobs.staging import DEMOGRAPHIC_SOURCE_HEADER
 from starmart.operators import relational as rel
+from starmart.operators.copies import distinct_by_key
 from starmart.operators.relational import enrich, lookup, project, rename_all
 from starmart.plans.warehouse import DIM_COUNTRY_SQL, DIM_PORT_SQL, DIM_STATE_SQL
 
@@ -83,7 +84,7 @@ def star_join(records: DataFrame, country_dim: DataFrame, port_dim: DataFrame, s
 
 def distinct_rows(records: DataFrame) -> DataFrame:
     """The distinct records, all columns compared, NULLs equal."""
-    return records.distinct()
+    return distinct_by_key(records, "cicid")
 
 
 def group_average(records: DataFrame) -> DataFrame:
