@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import days_to_date, parse_mmddyyyy
 from starmart.functions.dates import as_date
+from starmart.operators.copies import distinct_by_key, repeated_filter, split_rows
 from starmart.operators.relational import sized_broadcast
 from starmart.plans.warehouse import DIM_COUNTRY_SQL, FACT_IMMIGRATION_SQL
 from starmart.sources.raw import RECORD_COLUMNS, SOURCE_TABLES, schema_columns
@@ -48,7 +49,8 @@ def unmatched_codes_report(
 def duplicate_record_report(records: DataFrame) -> DataFrame:
     """Record ids on two or more rows, with their distinct versions and the columns that differ."""
     cols = list(records.columns)
-    versions = records.groupBy(*cols).agg(_n().alias("_n"))
+    repeated, _ = split_rows(records, repeated_filter(records, "cicid"), "cicid")
+    versions = repeated.groupBy(*cols).agg(_n().alias("_n"))
 
     def differs(c: str) -> Column:
         x = F.col(c)
