@@ -95,7 +95,7 @@ def late_file_records(records: DataFrame) -> DataFrame:
     file_idx = F.col("i94yr").cast("int") * 12 + F.col("i94mon").cast("int")
     lag = file_idx - arrival_idx
     return (
-        records.distinct()
+        distinct_by_key(records, "cicid")
         .groupBy(
             F.col("i94yr").cast("int").alias("file_year"),
             F.col("i94mon").cast("int").alias("file_month"),
