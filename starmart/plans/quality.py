@@ -243,7 +243,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
 
 def fact_reconciliation(records: DataFrame, country_dim: DataFrame, fact: DataFrame) -> DataFrame:
     """One row reconciling the records with the fact: removed copies, multiplied and unmatched rows."""
-    distinct_records = records.distinct()
+    distinct_records = distinct_by_key(records, "cicid")
     multi = sized_broadcast(
         country_dim.groupBy("COUNTRY_ID").agg(_n().alias("_labels")).where(F.col("_labels") >= 2)
     )
