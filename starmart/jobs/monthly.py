@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.copies import distinct_by_key, key_filter, without_keys
 from starmart.plans.records import latest_filings
 
 KEY = "cicid"
@@ -94,24 +95,24 @@ class MonthlyTable:
         other rows stay, also those of the file's own month.  Merging a file again changes nothing.  Rows
         without an id replace none.
         """
-        fresh = file_rows.distinct()
-        own = [r[0] for r in fresh.select(_month().alias("month")).distinct().limit(2).collect()]
+        fresh = distinct_by_key(file_rows, KEY)
+        own = [r[0] for r in file_rows.select(_month().alias("month")).distinct().limit(2).collect()]
         if len(own) > 1:
             raise ValueError("a monthly file holds records of one filing month")
         if not own:
             return self.spark.createDataFrame([], _CHANGES)
         last, before = self.listing()
-        ids = fresh.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+        ids = file_rows.select(KEY).where(F.col(KEY).isNotNull()).distinct()
         affected = self.months_of(ids, last) | set(own)
         rows = fresh
         old = [before[m][0] for m in sorted(affected & before.keys())]
         if old:
             kept = self.spark.read.parquet(*old)
             # An id-less row has no key to be replaced by; a file merged twice must not repeat it.
-            rows = kept.join(ids, KEY, "left_anti").unionByName(fresh)
-            if fresh.where(F.col(KEY).isNull()).limit(1).count():
+            rows = without_keys(kept, ids, key_filter(ids, KEY), KEY).unionByName(fresh)
+            if file_rows.where(F.col(KEY).isNull()).limit(1).count():
                 rows = rows.where(F.col(KEY).isNotNull()).unionByName(rows.where(F.col(KEY).isNull()).distinct())
-        after = self._write(last + 1, rows, {m: e for m, e in before.items() if m not in affected}, fresh.where(F.col(KEY).isNotNull()))
+        after = self._write(last + 1, rows, {m: e for m, e in before.items() if m not in affected}, file_rows.where(F.col(KEY).isNotNull()))
         none = (None, 0, 0)
         changes = [(own[0], m, before.get(m, none)[1], *after.get(m, none)[1:]) for m in sorted(affected)]
         found = self.spark.createDataFrame(changes, "f int, s int, rows_before bigint, rows_after bigint, departed_after bigint")
