@@ -159,10 +159,17 @@ def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: how many rows each table has, and how many were added, removed and kept.
 
     Whole rows are compared, NULLs equal; of a repeated row each copy counts.  Both tables go through one
-    aggregation, so there is no join that could meet a NULL or a hot key.
+    aggregation, so there is no join that could meet a NULL or a hot key.  Rows meet by a 128-bit digest of all
+    their values, which is a fraction of their size.
     """
-    rows = before.withColumns({"_b": F.lit(1), "_a": F.lit(0)}).unionByName(after.withColumns({"_b": F.lit(0), "_a": F.lit(1)}))
-    counts = rows.groupBy(*before.columns).agg(F.sum("_b").alias("_before"), F.sum("_a").alias("_after"))
+
+    def digests(table: DataFrame, b: int, a: int) -> DataFrame:
+        # Adding zero turns -0.0 into 0.0, which it equals.
+        values = [(F.col(c) + F.lit(0.0) if kind in ("double", "float") else F.col(c)).alias(c) for c, kind in table.select(before.columns).dtypes]
+        row = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+        return table.select(F.unhex(F.md5(row)).alias("_row"), F.lit(b).alias("_b"), F.lit(a).alias("_a"))
+
+    counts = digests(before, 1, 0).unionByName(digests(after, 0, 1)).groupBy("_row").agg(F.sum("_b").alias("_before"), F.sum("_a").alias("_after"))
     b, a = F.col("_before"), F.col("_after")
     totals = {
         "rows_before": b,
