@@ -91,3 +91,12 @@ def test_airport_filters_drop_closed_null_type_and_foreign(spark):
         "iso_country string, type string, iso_region string",
     ).selectExpr("*", "'n' AS name", "'i' AS iata_code", "'l' AS local_code", "'1, 2' AS coordinates", "1 AS elevation_ft")
     assert [r.STATE_ID for r in wh.dim_airport(a).collect()] == ["CA"]
+
+
+def test_two_names_of_a_country_make_no_record_a_copy(spark, monkeypatch):
+    found, repeated = [], wh.repeated_filter
+    monkeypatch.setattr(wh, "repeated_filter", lambda *a: found.append(repeated(*a)) or found[0])
+    countries = spark.createDataFrame([(101, "A"), (101, "B"), (101, "B")], "COUNTRY_ID int, COUNTRY_NAME string")
+    fact = wh.fact_immigration(records(spark, [{"i94res": 101.0}]), countries, *dims(spark)[1:])
+    assert sorted(r.COUNTRY_OF_ORIGIN for r in fact.collect()) == ["A", "B"]
+    assert found[0].count() == 0
