@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from starmart.llm import jaccard, lm, queries, rules
+from starmart.llm import attention, jaccard, lm, queries, rules
 from starmart.llm.jaccard import Region
 from starmart.llm.labelled import without_copies
 
@@ -154,3 +154,17 @@ def test_short_labelled_texts_count_each(spark):
     short = sorted(" ".join(r.text.lower().split()) for r in kept if len(r.text.split()) < 4)
     assert short == ["bad", "good", "very bad"]
     assert sum(r.text == long for r in kept) <= 1 <= sum(r.text.startswith(long) for r in kept) <= 2
+
+
+def test_every_token_is_trained():
+    stream = np.arange(5000) % 150
+    stream[-40:] = np.arange(150, 190)  # these stand only at the end
+
+    def sums(cells, n):
+        return np.bincount(np.concatenate(cells(stream[:-1], stream[1:])), minlength=n).astype(float)
+
+    model = attention.start_model(np.bincount(stream), sums)
+    before = model.weights["embed"].copy()
+    model.train(stream)
+    changed = (model.weights["embed"] != before).any(axis=1)
+    assert changed[model.inputs[stream[:-1]]].all()
