@@ -7,28 +7,32 @@ formed only from the few different lists, never value by value.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from starmart.session import cut_lineage
 from starmart.sources.raw import SOURCE_TABLES, schema_columns
 
 
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    """One row per cell with a text or a number; NULL and NaN are none."""
-    entries = []
-    for field in table.schema:
-        value = F.col(f"`{field.name}`")
-        is_text = isinstance(field.dataType, StringType)
-        if is_text or isinstance(field.dataType, NumericType):
-            text = value if is_text else F.lit(None).cast("string")
-            number = F.lit(None).cast("double") if is_text else F.nanvl(value.cast("double"), F.lit(None).cast("double"))
-            entries.append(F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), number.alias("number")))
-    cells = table.select(F.inline(F.array(*entries))).where("text IS NOT NULL OR number IS NOT NULL")
-    return cells.select(F.lit(name).alias("table_name"), "*")
+def _columns(tables: dict[str, DataFrame]) -> list[tuple[str, StructField]]:
+    """The columns with texts or numbers, and their tables."""
+    return [(name, f) for name, table in tables.items() for f in table.schema if isinstance(f.dataType, (StringType, NumericType))]
+
+
+def _cells(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per cell with a text or a number, with its column's place in `_columns`; NULL and NaN are none."""
+    entries = defaultdict(list)
+    for place, (name, field) in enumerate(_columns(tables), 1):
+        value, is_text = F.col(f"`{field.name}`"), isinstance(field.dataType, StringType)
+        text = value if is_text else F.lit(None).cast("string")
+        number = F.lit(None).cast("double") if is_text else F.nanvl(value.cast("double"), F.lit(None).cast("double"))
+        entries[name].append(F.struct(F.lit(place).alias("place"), text.alias("text"), number.alias("number")))
+    cells = [tables[name].select(F.inline(F.array(*found))) for name, found in entries.items()]
+    return reduce(DataFrame.unionByName, cells).where("text IS NOT NULL OR number IS NOT NULL")
 
 
 def joinable_columns(tables: dict[str, DataFrame]) -> DataFrame:
@@ -37,16 +41,19 @@ def joinable_columns(tables: dict[str, DataFrame]) -> DataFrame:
     Texts match exactly, numbers by their value as doubles.  `other_unique` tells that no value stands in more than one
     row of the other column, so that a join adds no rows.
     """
-    cells = reduce(DataFrame.unionByName, (_cells(name, table) for name, table in tables.items()))
-    counted = cells.groupBy("table_name", "column_name", "text", "number").agg(F.count(F.lit(1)).alias("n"))
-    holders = counted.groupBy("text", "number").agg(F.sort_array(F.collect_list(F.struct("table_name", "column_name", "n"))).alias("held"))
-    others = F.transform("held", lambda h: F.struct(h.table_name, h.column_name))
-    column = ["table_name", "column_name"]
-    groups = cut_lineage(
-        holders.select(F.inline("held"), others.alias("others"))
-        .groupBy(*column, "others")
+    # Numbers stand for the columns while values are counted, as names would take up most of each counted row.
+    counted = _cells(tables).groupBy("place", "text", "number").agg(F.count(F.lit(1)).alias("n"))
+    holders = counted.groupBy("text", "number").agg(F.sort_array(F.collect_list(F.struct("place", "n"))).alias("held"))
+    places = cut_lineage(
+        holders.select(F.inline("held"), F.col("held.place").alias("others"))
+        .groupBy("place", "others")
         .agg(F.count(F.lit(1)).alias("found"), F.sum("n").alias("matched"), F.max("n").alias("most"))
     )
+    names = F.array(*(F.struct(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name")) for name, f in _columns(tables)))
+    others = F.transform("others", lambda place: F.element_at(names, place))
+    column = ["table_name", "column_name"]
+    groups = places.select(F.element_at(names, F.col("place")).alias("name"), others.alias("others"), "found", "matched", "most")
+    groups = groups.select("name.*", "others", "found", "matched", "most")
     totals = groups.groupBy(column).agg(
         F.sum("found").alias("distinct_values"), F.sum("matched").alias("filled_rows"), (F.max("most") == 1).alias("is_unique")
     )

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from starmart.plans.completion import arrivals_completion_estimate
+from starmart.plans import joinable
 from starmart.plans.joinable import joinable_columns
 from starmart.plans.release import anonymous_arrivals_release
 from starmart.plans.survival import stay_survival_curve
@@ -70,3 +71,8 @@ def test_small_groups_are_published_with_less_detail(spark):
     }
     # The one that is left alone is withheld.
     assert sum(r.travelers for r in anonymous_arrivals_release(fact, least=2).collect()) == 9
+
+
+def test_counted_cells_carry_numbers_instead_of_names(spark):
+    cells = joinable._cells({"left": spark.sql("SELECT 'x' AS a, 1 AS b"), "right": spark.sql("SELECT 1.0D AS c, DATE'2020-01-01' AS d")})
+    assert sorted(map(tuple, cells.collect()), key=str) == [(1, "x", None), (2, None, 1.0), (3, None, 1.0)]
