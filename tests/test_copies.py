@@ -28,3 +28,11 @@ def test_rows_with_a_key_of_their_own_are_not_shuffled(spark):
 def test_a_lone_negative_zero_reads_as_zero(spark):
     rows = spark.createDataFrame([(1.0, -0.0), (2.0, 3.0)], "id double, age double")
     assert sorted(str(r.age) for r in distinct_by_key(rows, "id").collect()) == ["0.0", "3.0"]
+
+
+def test_each_task_counts_a_bounded_number_of_keys(spark, monkeypatch):
+    monkeypatch.setattr(copies, "COUNTED_KEYS", 100)
+    rows = spark.range(5000).select(F.greatest("id", F.lit(4)).alias("id"))
+    counts = copies._key_counts(rows, "id")
+    assert max(counts.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 200
+    assert [r._n for r in counts.where("_n > 1").collect()] == [5]
