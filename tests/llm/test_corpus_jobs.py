@@ -5,12 +5,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from starmart.llm import attention, jaccard, lm, queries, rules
 from starmart.llm.jaccard import Region
 from starmart.llm.labelled import without_copies
+from starmart.llm.shingles import shingle_sets, signatures
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -59,6 +61,21 @@ def test_a_copy_with_a_fifth_appended_is_dropped(spark, small):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, small).collect()) == [0, 2]
 
 
+def test_near_copies_keep_one_of_repeated_rows(spark, small):
+    texts = [" ".join(f"w{i}{k}" for i in range(30)) for k in "abc"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (3, texts[2]), (4, texts[2]), (5, None), (None, texts[1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, small).collect()
+    assert sorted(map(str, kept)) == sorted(f"Row(doc_id={i}, text={t!r})" for i, t in [(1, texts[0]), (3, texts[1]), (3, texts[2]), (5, None)])
+
+
+def test_signatures_leave_a_task_in_a_few_bytes_each():
+    texts = pa.array([" ".join(f"w{i}-{k}" for i in range(3000)) for k in range(20)])
+    count = len(signatures(*shingle_sets(texts))[0])
+    sent = list(jaccard._signed(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), 4, 85))
+    assert count > 10_000 and sum(c.nbytes for b in sent for c in b.columns) < 14 * count
+
+
 def test_large_regions_are_joined_in_tiles(spark, monkeypatch):
     base = [f"w{i}" for i in range(60)]
     texts = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(0, 60)] + [None, "", "one two", "one two"]
