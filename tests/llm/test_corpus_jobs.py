@@ -1,5 +1,6 @@
 """Corpus jobs over whole tables: near copies and word counts by brute force, classifiers on held-out rows."""
 
+import pickle
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -185,3 +186,12 @@ def test_every_token_is_trained():
     model.train(stream)
     changed = (model.weights["embed"] != before).any(axis=1)
     assert changed[model.inputs[stream[:-1]]].all()
+
+
+def test_tasks_that_train_get_no_counts_of_pairs():
+    n = attention.INPUTS
+    ids, row = np.arange(n), np.ones(n, np.float32)
+    model = attention.AttentionModel({"bias": row}, ids, ids, row, np.ones((n, n), np.float32), row, row)
+    copy = model.for_training()
+    copy.weights["bias"] += 1
+    assert len(pickle.dumps(copy)) < 100_000 and model.weights["bias"].max() == 1 and model.pairs.size == n * n
