@@ -65,11 +65,11 @@ def refresh_warehouse(
             lambda: store(wh.dim_state(staged("states")), "D_STATE"),
         ]
     )
-    fact = wh.fact_immigration(staged("immigration_data"), stored("D_COUNTRY"), stored("D_PORT"), stored("D_STATE"))
-    if by_month:
-        # Rebalancing gathers each month's rows in files of even size; a month too large for one task is split.
-        fact = fact.withColumn(ARRIVAL_MONTH, F.trunc("ARRIVAL_DATE", "month")).hint("rebalance", ARRIVAL_MONTH)
-    replace_table(fact, qualified(warehouse_ns, FACT), ARRIVAL_MONTH if by_month else None)
+    month = ARRIVAL_MONTH if by_month else None
+    fact = wh.fact_immigration(
+        staged("immigration_data"), stored("D_COUNTRY"), stored("D_PORT"), stored("D_STATE"), month=month
+    )
+    replace_table(fact, qualified(warehouse_ns, FACT), month)
     run_wave(
         [
             lambda: store(wh.dim_weather(staged("weathers")), "D_WEATHER"),

@@ -100,3 +100,13 @@ def test_two_names_of_a_country_make_no_record_a_copy(spark, monkeypatch):
     fact = wh.fact_immigration(records(spark, [{"i94res": 101.0}]), countries, *dims(spark)[1:])
     assert sorted(r.COUNTRY_OF_ORIGIN for r in fact.collect()) == ["A", "B"]
     assert found[0].count() == 0
+
+
+def test_facts_gathered_by_month_are_the_same(spark):
+    days = [20545.0, 20574.0, 20575.0, None]
+    rows = records(spark, [{"cicid": float(i % 5), "arrdate": days[i % 4], "i94res": 107.0} for i in range(40)])
+    fact = wh.fact_immigration(rows, *dims(spark), month="M").collect()
+    first = [r.ARRIVAL_DATE and r.ARRIVAL_DATE.replace(day=1) for r in fact]
+    assert [r.M for r in fact] == first and set(first) == {dt.date(2016, 4, 1), dt.date(2016, 5, 1), None}
+    plain = wh.fact_immigration(rows, *dims(spark)).collect()
+    assert sorted(str(r[:-1]) for r in fact) == sorted(str(tuple(r)) for r in plain)
