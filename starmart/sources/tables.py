@@ -65,7 +65,7 @@ def replace_table(df: DataFrame, table: str, partition_by: str | None = None) ->
     versions = _written[root]
     folder = versions.popleft() if len(versions) > KEPT_VERSIONS + 1 else f"{root}-{tag}"
     try:
-        writer = df.write.format("parquet").mode("overwrite").option("path", folder)
+        writer = df.write.format("parquet").mode("overwrite").option("compression", "zstd").option("path", folder)
         (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(quote(staged))
     except Exception:
         spark.sql(f"DROP TABLE IF EXISTS {quote(staged)}")

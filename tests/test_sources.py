@@ -4,6 +4,7 @@ import os
 import tempfile
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 from starmart.session import work_path
 from pyspark.sql import functions as F
@@ -177,3 +178,13 @@ def test_reports_leave_the_warehouse_as_it_is(spark, small, odd):
     for report in (q.airport_elevation_by_state, q.arrivals_vs_airports_by_state, q.star_join, q.weekday_arrival_pattern):
         report(spark, small).count()
     assert read_table(spark, "warehouse", "D_AIRPORT").count() == stored.count() == wanted
+
+
+def test_tables_are_stored_small(spark, tmp_path):
+    ensure_namespace(spark, "small_tables", str(tmp_path))
+    replace_table(spark.range(10), "small_tables.t")
+    assert _codecs(tmp_path) == {"ZSTD"}
+
+
+def _codecs(folder):
+    return {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in folder.rglob("*.parquet")}
