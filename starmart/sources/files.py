@@ -52,7 +52,7 @@ def cast_by_name(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write an unpartitioned Parquet folder, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
 def read_parts(spark: SparkSession, path: str, glob: str = "part-*") -> DataFrame:

@@ -180,6 +180,11 @@ def test_reports_leave_the_warehouse_as_it_is(spark, small, odd):
     assert read_table(spark, "warehouse", "D_AIRPORT").count() == stored.count() == wanted
 
 
+def test_staged_files_are_stored_small(spark, tmp_path):
+    write_parquet(spark.range(10), str(tmp_path / "staged"))
+    assert _codecs(tmp_path / "staged") == {"ZSTD"}
+
+
 def test_tables_are_stored_small(spark, tmp_path):
     ensure_namespace(spark, "small_tables", str(tmp_path))
     replace_table(spark.range(10), "small_tables.t")
