@@ -125,6 +125,18 @@ def test_tokens_are_counted_over_all_texts(spark):
     assert (model.pairs[one, two], model.pairs[two, one], model.pairs[three, four]) == (3000, 2999, 2500)
 
 
+def test_stored_tokens_are_narrow_and_whole(spark):
+    tokenizer = queries.load_tokenizer()
+    texts = ["One two,three one", "7" * 700 + " it's", "x \u00a0\u00a0 y<|endoftext|>z", "", None, "5" * 255 + " \u00c9t\u00e9 two"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for _ in range(2):  # the second time all words are known
+        rows = lm.encode_words(docs, tokenizer).orderBy("doc_id").toArrow().combine_chunks().to_batches()[0]
+        sizes, count = lm._sizes(rows.column("sizes"))
+        assert count.tolist() == [len(WORD.findall(t or "")) for t in texts]
+        assert sizes.tolist() == [len(tokenizer.encode(w)) for t in texts for w in WORD.findall(t or "")]
+        assert [np.frombuffer(t, np.uint16).tolist() for t in rows.column("tokens").to_pylist()] == [tokenizer.encode(t) for t in texts]
+
+
 def test_scores_do_not_depend_on_which_words_are_frequent(spark, small, monkeypatch):
     wanted = {r.doc_id: r.score for r in queries.language_model_scores(spark, small).collect()}
     monkeypatch.setattr(lm, "FREQUENT_WORDS", 50)
